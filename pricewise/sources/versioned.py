@@ -1,0 +1,47 @@
+"""A Parquet table updated by whole new versions, for merges without a table format.
+
+Each update writes a complete new version into its own folder
+``v=<version>.<attempt>``; a version counts once Spark's job commit has
+written its ``_SUCCESS`` marker. Readers take the highest committed version,
+so a crash in the middle of a write leaves the previous version current, and
+nothing is ever overwritten or deleted. A replayed update of the same version
+from the same base produces the same rows, so either attempt may be read.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pricewise.session import list_folder, path_exists
+
+_NAME = re.compile(r"^v=(\d+)\.([0-9a-f]+)$")
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    out = []
+    for name in list_folder(spark, root):
+        m = _NAME.match(name)
+        if m and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            out.append((int(m.group(1)), name))
+    return sorted(out)
+
+
+def current_version(spark: SparkSession, root: str, below: int | None = None) -> tuple[int, str] | None:
+    """The highest committed version, optionally the highest below ``below``."""
+    vs = [v for v in committed_versions(spark, root) if below is None or v[0] < below]
+    return vs[-1] if vs else None
+
+
+def read_current(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
+    v = current_version(spark, root, below)
+    return None if v is None else spark.read.parquet(f"{root}/{v[1]}")
+
+
+def write_version(df: DataFrame, root: str, version: int) -> str:
+    """Write ``df`` as ``version`` into a fresh attempt folder and return its path."""
+    path = f"{root}/v={version:012d}.{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
