@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from pricewise import presets
 
-CSV_OPTIONS = {"quote": '"', "escape": '"', "header": "true", "encoding": "UTF-8"}
+# Files may sit at any depth under the landing folder; folder names carry no columns.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "header": "true", "encoding": "UTF-8", "recursiveFileLookup": "true"}
 CORRUPT = "_corrupt_record"
 
 _WHOLE_NUMBER = r"^-?[0-9]+$"
@@ -40,6 +41,15 @@ def _nulls_for_empty(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.when(F.col(c) != F.lit(""), F.col(c)) for c in presets.RAW_COLUMNS})
 
 
+def _require_every_field(df: DataFrame) -> DataFrame:
+    # The CSV parser checks a record's field count only when every column is
+    # requested; a query that needs fewer (a count, a projection) would let
+    # short or long records through. A predicate over every field keeps them
+    # all requested, whatever the query above it.
+    every = F.concat_ws("\u0001", *[F.coalesce(F.col(c), F.lit("")) for c in df.columns])
+    return df.filter(F.length(every) >= F.lit(0))
+
+
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the CSV files under ``path`` as 16 text fields plus the
     corrupt-record column, which holds the raw line of records whose field
@@ -48,7 +58,7 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     df = (spark.read.schema(schema).options(**CSV_OPTIONS)
           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
           .csv(path))
-    return _nulls_for_empty(df).withColumn("file_name", F.input_file_name())
+    return _nulls_for_empty(_require_every_field(df)).withColumn("file_name", F.input_file_name())
 
 
 def valid_records(landed: DataFrame) -> DataFrame:
