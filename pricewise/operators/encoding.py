@@ -131,7 +131,11 @@ def features_basic(raw: DataFrame) -> FeatureSet:
     Fitting rows are those with a parsed date, before the price filter; the
     table keeps fitting rows with a valid price.
     """
-    df = C.date_columns(raw).filter(F.col("date_of_transfer").isNotNull())
+    if isinstance(raw.schema["date_of_transfer"].dataType, T.StringType):
+        raw = C.date_columns(raw)
+    elif "year" not in raw.columns:
+        raw = raw.withColumns({"year": F.year("date_of_transfer"), "month": F.month("date_of_transfer")})
+    df = raw.filter(F.col("date_of_transfer").isNotNull())
     cal = calendar_columns("date_of_transfer")
     df = df.withColumns({c: cal[c] for c in ("quarter", "day_of_week", "days_since_2019")})
     pipe = feature_pipeline(presets.BASIC_NUMERIC, presets.BASIC_CATEGORIES, invalid="error")
