@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -89,6 +90,12 @@ class FeatureSet:
     numeric: tuple
     categories: tuple
     group_stats: DataFrame | None = None
+    cached: tuple = ()
+
+    def release(self) -> None:
+        """Unpersist the intermediate frames kept for the fit and the first write."""
+        for df in self.cached:
+            df.unpersist()
 
     def slots(self, spark: SparkSession) -> DataFrame:
         return slot_table(spark, self.model, self.numeric, self.categories)
@@ -117,12 +124,14 @@ def features_full(clean_df: DataFrame) -> FeatureSet:
     """
     df = with_calendar_and_location(clean_df)
     df = G.add_group_features(df)
-    df = C.fill_unknown(df)
+    # The indexers, the scaler and the table write each pass over these rows:
+    # keep them instead of re-reading and re-joining three times.
+    df = C.fill_unknown(df).persist(StorageLevel.MEMORY_AND_DISK)
     pipe = feature_pipeline(presets.FULL_NUMERIC, presets.FULL_CATEGORIES, invalid="skip")
     model = pipe.fit(df)
     out = C.filter_valid_prices(model.transform(df)).select(
         "transaction_id", F.col("price").alias("label"), "features", "year", "property_type", "postcode_area")
-    return FeatureSet(out, model, presets.FULL_NUMERIC, presets.FULL_CATEGORIES)
+    return FeatureSet(out, model, presets.FULL_NUMERIC, presets.FULL_CATEGORIES, cached=(df,))
 
 
 def features_basic(raw: DataFrame) -> FeatureSet:
@@ -138,11 +147,12 @@ def features_basic(raw: DataFrame) -> FeatureSet:
     df = raw.filter(F.col("date_of_transfer").isNotNull())
     cal = calendar_columns("date_of_transfer")
     df = df.withColumns({c: cal[c] for c in ("quarter", "day_of_week", "days_since_2019")})
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     pipe = feature_pipeline(presets.BASIC_NUMERIC, presets.BASIC_CATEGORIES, invalid="error")
     model = pipe.fit(df)
     out = C.filter_valid_prices(model.transform(df)).select(
         "transaction_id", F.col("price").alias("label"), "features", "year", "property_type")
-    return FeatureSet(out, model, presets.BASIC_NUMERIC, presets.BASIC_CATEGORIES)
+    return FeatureSet(out, model, presets.BASIC_NUMERIC, presets.BASIC_CATEGORIES, cached=(df,))
 
 
 def out_of_fold_stats(df: DataFrame, keys, prefix_name: str, folds_col: str = "fold", value: str = "price",
@@ -211,10 +221,10 @@ def features_safe(clean_df: DataFrame, folds: int = 5, fold_salt: str = "47:") -
     out = ty.join(t_side, ["property_type"], "left").withColumn(
         "property_year_avg_price",
         F.coalesce(F.col("property_year_avg_price"), F.col("__type_avg_price"), overall)).drop("__type_avg_price")
-    out = C.fill_unknown(out.fillna({c: 0 for c in presets.GROUP_SLOTS}))
+    out = C.fill_unknown(out.fillna({c: 0 for c in presets.GROUP_SLOTS})).persist(StorageLevel.MEMORY_AND_DISK)
     pipe = feature_pipeline(presets.SAFE_NUMERIC, presets.SAFE_CATEGORIES, invalid="skip")
     model = pipe.fit(out.filter(F.col("split") == F.lit("train")))
     table = model.transform(out).select(
         "transaction_id", F.col("price").alias("label"), "features", "year", "split", "property_type",
         "postcode_area")
-    return FeatureSet(table, model, presets.SAFE_NUMERIC, presets.SAFE_CATEGORIES)
+    return FeatureSet(table, model, presets.SAFE_NUMERIC, presets.SAFE_CATEGORIES, cached=(out,))

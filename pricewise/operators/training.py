@@ -34,12 +34,23 @@ ESTIMATORS = {
     "Random Forest": (RandomForestRegressor, presets.FOREST_PARAMS, "forest"),
     "GBT": (GBTRegressor, presets.GBT_PARAMS, "gbt"),
 }
+EXECUTION = {"Decision Tree": presets.TREE_EXECUTION, "Random Forest": presets.TREE_EXECUTION,
+             "GBT": presets.GBT_EXECUTION}
 TREE_MODELS = ("Decision Tree", "Random Forest", "GBT", "Tuned RF")
 
 
 def make_estimator(name: str, **overrides):
     cls, params, _ = ESTIMATORS[name]
-    return cls(featuresCol="features", labelCol="label", **{**params, **overrides})
+    return cls(featuresCol="features", labelCol="label", **{**EXECUTION.get(name, {}), **params, **overrides})
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core, so a small training frame uses the whole cluster.
+
+    A large input already has more partitions than cores and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def settings_text(params: dict) -> str:
@@ -57,7 +68,8 @@ class Fit:
 
 def fit_timed(name: str, estimator, train: DataFrame, settings: str | None = None) -> Fit:
     """Fit ``estimator`` on ``train``, persisted for the fit's passes; time the fit alone."""
-    data = train.select("features", F.col("label").cast("double").alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread(train.select("features", F.col("label").cast("double").alias("label"))).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
         rows = data.count()
         start = time.perf_counter()
@@ -137,7 +149,7 @@ def tune_forest(sample: DataFrame, grid=None, folds: int = presets.TUNING_FOLDS,
     wins, which breaks ties towards the smaller forest.
     """
     grid = grid or presets.TUNING_GRID
-    rf = RandomForestRegressor(featuresCol="features", labelCol="label", seed=seed)
+    rf = RandomForestRegressor(featuresCol="features", labelCol="label", seed=seed, **presets.TREE_EXECUTION)
     maps, combos = [], []
     for trees in sorted(grid["numTrees"]):
         for depth in sorted(grid["maxDepth"]):
@@ -147,10 +159,10 @@ def tune_forest(sample: DataFrame, grid=None, folds: int = presets.TUNING_FOLDS,
     evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")
     cv = CrossValidator(estimator=rf, estimatorParamMaps=maps, evaluator=evaluator, numFolds=folds,
                         foldCol="fold", parallelism=parallelism, seed=seed)
-    data = sample.select(
+    data = spread(sample.select(
         "features", F.col("label").cast("double").alias("label"),
         (keyed_bucket("transaction_id", fold_salt, folds)).alias("fold"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = data.count()
         start = time.perf_counter()

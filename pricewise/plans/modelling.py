@@ -41,7 +41,10 @@ def store(spark: SparkSession, data_dir: str) -> str:
 
 def write_feature_set(spark: SparkSession, fs: ENC.FeatureSet, folder: str, partition_by=("year",)) -> None:
     """Write the table (vectors keep their slot metadata), the fitted stages and the slot names."""
-    write_features(fs.table, f"{folder}/table", partition_by)
+    try:
+        write_features(fs.table, f"{folder}/table", partition_by)
+    finally:
+        fs.release()
     save_model(fs.model, f"{folder}/pipeline")
     fs.slots(spark).coalesce(1).write.mode("overwrite").parquet(f"{folder}/slots")
 

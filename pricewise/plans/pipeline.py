@@ -35,7 +35,10 @@ def run_pipeline(spark: SparkSession, csv_path: str, out_root: str,
         stage = "features"
         landed = spark.read.parquet(f"{out_root}/clean")
         fs = ENC.features_basic(landed.select(*presets.RAW_COLUMNS, "date_of_transfer"))
-        write_features(fs.table, f"{out_root}/features", ("year",))
+        try:
+            write_features(fs.table, f"{out_root}/features", ("year",))
+        finally:
+            fs.release()
         save_model(fs.model, f"{out_root}/feature_pipeline")
         feats = spark.read.parquet(f"{out_root}/features")
         feature_rows = feats.count()
