@@ -143,7 +143,10 @@ def test_older_month_never_overrides_newer(spark, scratch_dir):
     base = spark.createDataFrame([tuple(["{1}", 100] + [None] * 13 + ["A"])], presets.RAW_SCHEMA)
     import datetime as dt
 
-    schema = presets.RAW_SCHEMA.add("published_at", "timestamp").add("line_no", "long")
+    from pyspark.sql import types as T
+
+    schema = T.StructType(list(presets.RAW_SCHEMA.fields) + [T.StructField("published_at", T.TimestampType()),
+                                                             T.StructField("line_no", T.LongType())])
     jan, feb = dt.datetime(2024, 1, 20), dt.datetime(2024, 2, 20)
     delete_feb = spark.createDataFrame([tuple(["{1}", None] + [None] * 13 + ["D", feb, 2])], schema)
     change_jan = spark.createDataFrame([tuple(["{1}", 200] + [None] * 13 + ["C", jan, 1])], schema)
