@@ -20,6 +20,7 @@ from pricewise import presets
 from pricewise.functions import errors as E
 from pricewise.functions.hashing import keep_fraction, keyed_bucket
 from pricewise.functions.student_t import two_sided_p_value
+from pricewise.operators.groups import bounded_broadcast
 from pricewise.operators.quantiles import exact_quantiles
 
 SCORED_COLUMNS = ("model", "transaction_id", "split", "year", "property_type", "postcode_area", "label", "prediction")
@@ -78,8 +79,9 @@ def compare_models(scored: DataFrame, fits: DataFrame | None = None, split: str
     rows = add_prediction_errors(test_rows(scored, split))
     m = _finish_metrics(rows.groupBy("model").agg(*_metric_aggs(), F.avg("percentage_error").alias("MAPE")))
     if fits is not None:
-        # The fit log holds a few rows per model; joining it is a small many-to-one join.
-        m = m.join(F.broadcast(latest_fits(fits).select("model", "training_seconds")), "model", "left")
+        # One row per model name: broadcast once its size is checked.
+        side, _ = bounded_broadcast(latest_fits(fits).select("model", "training_seconds"))
+        m = m.join(side, "model", "left")
     else:
         m = m.withColumn("training_seconds", F.lit(None).cast("double"))
     return m.select(

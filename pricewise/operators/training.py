@@ -149,7 +149,7 @@ def tune_forest(sample: DataFrame, grid=None, folds: int = presets.TUNING_FOLDS,
     wins, which breaks ties towards the smaller forest.
     """
     grid = grid or presets.TUNING_GRID
-    rf = RandomForestRegressor(featuresCol="features", labelCol="label", seed=seed, **presets.TREE_EXECUTION)
+    rf = RandomForestRegressor(featuresCol="features", labelCol="label", seed=seed, **presets.TUNING_EXECUTION)
     maps, combos = [], []
     for trees in sorted(grid["numTrees"]):
         for depth in sorted(grid["maxDepth"]):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pricewise import presets
 from pricewise.functions.hashing import keep_fraction, keyed_bucket
 from pricewise.operators import encoding as ENC
+from pricewise.operators import groups as G
 from pricewise.operators import evaluation as EV
 from pricewise.operators import training as TR
 from pricewise.plans.common import clean, load
@@ -121,20 +122,30 @@ def fit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(TR.FIT_LOG_SCHEMA).parquet(fit_log_path(spark, data_dir))
 
 
-def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return f"{store(spark, data_dir)}/models/{_slug(name)}"
+def model_path(spark: SparkSession, data_dir: str, name: str, layout: str = "full") -> str:
+    prefix = "" if layout == "full" else f"{layout}-"
+    return f"{store(spark, data_dir)}/models/{prefix}{_slug(name)}"
 
 
-def ensure_model(spark: SparkSession, data_dir: str, name: str):
-    """The saved model ``name``, fitted, saved and logged first when missing."""
-    path = model_path(spark, data_dir, name)
+def layout_rows(features: DataFrame, layout: str, split: str) -> DataFrame:
+    """Rows of one split ('train', 'validation' or 'test') of a feature table."""
+    if layout == "safe":
+        return features.filter(F.col("split") == F.lit(split))
+    return {"train": training_rows, "validation": validation_rows, "test": test_rows}[split](features)
+
+
+def ensure_model(spark: SparkSession, data_dir: str, name: str, layout: str = "full"):
+    """The saved model ``name`` of a feature layout, fitted, saved and logged first when missing."""
+    path = model_path(spark, data_dir, name, layout)
     if name == "Tuned RF":
         ensure_tuning(spark, data_dir)
         return load_model(path, "cross_validated")
     if not path_exists(spark, f"{path}/metadata/_SUCCESS"):
-        fit = TR.fit_timed(name, TR.make_estimator(name), training_rows(feature_table(spark, data_dir)))
+        rows = layout_rows(feature_table(spark, data_dir, layout), layout, "train")
+        fit = TR.fit_timed(name, TR.make_estimator(name), rows)
         save_model(fit.model, path)
-        TR.record_fit(spark, fit, fit_log_path(spark, data_dir))
+        if layout == "full":
+            TR.record_fit(spark, fit, fit_log_path(spark, data_dir))
     return load_model(path, MODEL_KINDS[name])
 
 
@@ -218,6 +229,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     imp = TR.importances(spark, models)
     slots = feature_slots(spark, data_dir)
     w = Window.partitionBy("model").orderBy(F.desc("importance"), F.asc("slot"))
+    # One row per slot: the same size as the importance vectors held by the driver.
     out = imp.join(F.broadcast(slots), "slot", "left").withColumn("rank", F.row_number().over(w)).select(
         "model", "slot", "feature", "source_column", "importance", F.col("rank").cast("int"))
     out = out.cache()
@@ -236,7 +248,8 @@ def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = feature_table(spark, data_dir)
     m = _metrics_on(models, test_rows(feats))
     fits = EV.latest_fits(fit_log(spark, data_dir)).select("model", "training_seconds")
-    out = m.join(F.broadcast(fits), "model", "left").select(
+    side, _ = G.bounded_broadcast(fits)
+    out = m.join(side, "model", "left").select(
         F.col("model").alias("Model"), F.col("rmse").alias("RMSE"), F.col("r2").alias("R2"),
         F.col("mae").alias("MAE"), F.col("training_seconds").alias("Training_Time")).cache()
     folder = run_folder(spark, "training")
@@ -262,6 +275,25 @@ def select_on_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         "model string, validation_rmse double, test_rmse double, test_r2 double, test_mae double")
 
 
+def safe_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four regressors on the leak-free layout beside the same models on the notebook layout.
+
+    Each layout's models are scored on its own validation and test rows; the
+    gap between the two layouts is what the label-derived ratio slots are worth.
+    """
+    out = None
+    for layout in ("safe", "full"):
+        feats = feature_table(spark, data_dir, layout)
+        models = {n: ensure_model(spark, data_dir, n, layout) for n in MODEL_KINDS}
+        val = _metrics_on(models, layout_rows(feats, layout, "validation")).select(
+            "model", F.col("rmse").alias("validation_rmse"))
+        test = _metrics_on(models, layout_rows(feats, layout, "test")).select(
+            "model", F.col("rmse").alias("test_rmse"), F.col("r2").alias("test_r2"), F.col("mae").alias("test_mae"))
+        part = val.join(test, "model", "full").withColumn("layout", F.lit(layout))
+        out = part if out is None else out.unionByName(part)
+    return out.select("model", "layout", "validation_rmse", "test_rmse", "test_r2", "test_mae")
+
+
 def features_extract(spark: SparkSession, data_dir: str, n: int = 1_000) -> DataFrame:
     """First rows of the full feature table by id, label and features, written as one CSV."""
     t = build_features_full(spark, data_dir).select("transaction_id", "label", "features")

@@ -95,8 +95,11 @@ SCRIPT_FOREST_PARAMS = dict(numTrees=50, maxDepth=10, seed=42)
 # Execution settings of the tree learners: larger histogram batches mean fewer
 # passes per tree level, and cached node ids avoid re-walking deep trees. The
 # fitted trees are the same as with the defaults.
+# Node-id caching checkpoints every 10 iterations, which pays off for one large
+# fit but not for the many small fits of a grid search.
 TREE_EXECUTION = dict(maxMemoryInMB=1024, cacheNodeIds=True)
 GBT_EXECUTION = dict(maxMemoryInMB=1024)
+TUNING_EXECUTION = dict(maxMemoryInMB=1024)
 
 # Tuning grid: trees x depth x minimum rows per leaf, 3 folds on a 10% sample.
 TUNING_GRID = dict(numTrees=(30, 50, 70), maxDepth=(8, 10, 12), minInstancesPerNode=(50, 100))
