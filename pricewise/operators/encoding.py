@@ -202,10 +202,10 @@ def features_safe(clean_df: DataFrame, folds: int = 5, fold_salt: str = "47:") -
     train = df.filter(F.col("split") == F.lit("train"))
 
     def attach(frame, keys, pre, with_std=True, count=True):
-        oof = out_of_fold_stats(train, keys, pre, with_std=with_std).checkpoint(eager=True)
-        full = G.group_stats(train, keys, prefix_name=pre,
-                             stats=("avg", "count", "stddev") if with_std else ("avg", "count")
-                             ).withColumn("fold", F.lit(-1)).checkpoint(eager=True)
+        oof = G.materialize(out_of_fold_stats(train, keys, pre, with_std=with_std))
+        full = G.materialize(G.group_stats(train, keys, prefix_name=pre,
+                                           stats=("avg", "count", "stddev") if with_std else ("avg", "count")
+                                           ).withColumn("fold", F.lit(-1)))
         stats = oof.unionByName(full)
         if not count:
             stats = stats.drop(f"{pre}transaction_count")
@@ -215,7 +215,7 @@ def features_safe(clean_df: DataFrame, folds: int = 5, fold_salt: str = "47:") -
     out = attach(df, ["postcode_area"], "area_")
     out = attach(out, ["district"], "district_", with_std=False)
     ty = attach(out, ["property_type", "year"], "property_year_", with_std=False, count=False)
-    by_type = G.group_stats(train, ["property_type"], prefix_name="__type_", stats=("avg",)).checkpoint(eager=True)
+    by_type = G.materialize(G.group_stats(train, ["property_type"], prefix_name="__type_", stats=("avg",)))
     overall = train.select(F.avg("price")).scalar()
     t_side, _ = G.bounded_broadcast(by_type)
     out = ty.join(t_side, ["property_type"], "left").withColumn(

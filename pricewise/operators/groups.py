@@ -9,6 +9,7 @@ adaptive execution may still split for skewed keys.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +53,19 @@ def type_stats(clean: DataFrame) -> DataFrame:
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    A checkpoint writes its input in a second job; persisting first makes that
+    job read the computed rows instead of recomputing them from the source.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
+
+
 def bounded_broadcast(stats: DataFrame, max_rows: int = presets.MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Hint a broadcast of ``stats`` only when its counted size is at most ``max_rows``.
 
@@ -138,7 +152,7 @@ def add_group_features(df: DataFrame, stats_source: DataFrame | None = None, are
         src = src.withColumn("postcode_area", prefix("postcode", area_len))
     # One scan of the source; the small result is checkpointed so the size
     # checks and the three joins reuse it instead of re-aggregating.
-    stats = all_group_stats(src).checkpoint(eager=True)
+    stats = materialize(all_group_stats(src))
     area, district, type_year = split_group_stats(stats)
     out = enrich(df, area, ["postcode_area"], max_broadcast_rows)
     out = enrich(out, district, ["district"], max_broadcast_rows)

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from pricewise import presets
 from pricewise.functions.hashing import keep_fraction, keyed_bucket
+from pricewise.sources.tables import spread
 
 ESTIMATORS = {
     "Linear Regression": (LinearRegression, presets.LINEAR_PARAMS, "linear"),
@@ -44,15 +45,6 @@ def make_estimator(name: str, **overrides):
     return cls(featuresCol="features", labelCol="label", **{**EXECUTION.get(name, {}), **params, **overrides})
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """At least one partition per core, so a small training frame uses the whole cluster.
-
-    A large input already has more partitions than cores and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def settings_text(params: dict) -> str:
     return ";".join(f"{k}={v}" for k, v in params.items())
 

@@ -7,13 +7,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewise.operators.clean import clean_transfers
+from pricewise.sources.tables import spread
 
 _HERE = Path(__file__).parent
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """The Parquet table ``name`` of ``data_dir``, spread over the cores when it is small."""
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,8 +143,8 @@ def baseline_scored(clean_df: DataFrame) -> DataFrame:
     later = valid.filter(F.col("year") >= F.lit(presets.TEST_YEAR)).withColumn(
         "split", S.split_label(F.col("year")))
     overall = history.select(F.avg("label")).scalar()
-    by_district = history.groupBy("district").agg(F.avg("label").alias("__m")).checkpoint(eager=True)
-    by_type_county = history.groupBy("property_type", "county").agg(F.avg("label").alias("__m")).checkpoint(eager=True)
+    by_district = G.materialize(history.groupBy("district").agg(F.avg("label").alias("__m")))
+    by_type_county = G.materialize(history.groupBy("property_type", "county").agg(F.avg("label").alias("__m")))
     d_side, _ = G.bounded_broadcast(by_district)
     t_side, _ = G.bounded_broadcast(by_type_county)
     cols = ["transaction_id", "split", "year", "property_type", "postcode_area", "label"]

@@ -11,6 +11,19 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core.
+
+    A small input (one file, one row group) scans as a single task, and every
+    narrow step before the first shuffle would run on one core. A round-robin
+    repartition spreads it; an input that already has a partition per core,
+    as any large table does, is left as it is. Filters and column pruning
+    still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def cluster_by_keys(df: DataFrame, keys=("year", "property_type"), n: int | None = None) -> DataFrame:
     """Route the rows of each output folder to few tasks before a partitioned write.
 
