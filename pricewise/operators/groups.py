@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pricewise import presets
 from pricewise.functions.errors import relative_to
 from pricewise.functions.location import prefix
+from pricewise.session import checkpoint_root
 
 
 def group_stats(df: DataFrame, keys, value: str = "price", prefix_name: str = "", stats=("avg", "count", "stddev")) -> DataFrame:
@@ -59,6 +60,7 @@ def materialize(df: DataFrame) -> DataFrame:
     A checkpoint writes its input in a second job; persisting first makes that
     job read the computed rows instead of recomputing them from the source.
     """
+    checkpoint_root(df.sparkSession)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return kept.checkpoint(eager=True)

@@ -44,7 +44,7 @@ def ingest_strict(spark: SparkSession, csv_path: str, table_path: str, quarantin
         expected = clean.count()
         write_partitioned(clean, table_path, PARTITION_KEYS)
         if quarantine_path:
-            CSV.rejected_records(landed).write.mode("overwrite").parquet(quarantine_path)
+            CSV.rejected_records(landed).write.parquet(quarantine_path)
     finally:
         landed.unpersist()
     table = read_back(spark, table_path)

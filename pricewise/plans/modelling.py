@@ -47,7 +47,7 @@ def write_feature_set(spark: SparkSession, fs: ENC.FeatureSet, folder: str, part
     finally:
         fs.release()
     save_model(fs.model, f"{folder}/pipeline")
-    fs.slots(spark).coalesce(1).write.mode("overwrite").parquet(f"{folder}/slots")
+    fs.slots(spark).coalesce(1).write.parquet(f"{folder}/slots")
 
 
 def _feature_folder(spark: SparkSession, data_dir: str, layout: str) -> str:
@@ -164,7 +164,7 @@ def ensure_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
         save_model(result.cv_model, path)
         TR.record_fit(spark, TR.Fit("Tuned RF", result.best_model, result.seconds, result.train_rows,
                                     result.settings), fit_log_path(spark, data_dir))
-        spark.createDataFrame(result.report, TR.TUNING_SCHEMA).coalesce(1).write.mode("overwrite").parquet(report)
+        spark.createDataFrame(result.report, TR.TUNING_SCHEMA).coalesce(1).write.parquet(report)
     return spark.read.schema(TR.TUNING_SCHEMA).parquet(report)
 
 

@@ -21,9 +21,12 @@ _KINDS = {
 }
 
 
-def save_model(model, path: str) -> None:
-    """Persist any MLlib model, overwriting ``path``."""
-    model.write().overwrite().save(path)
+def save_model(model, path: str, overwrite: bool = False) -> None:
+    """Persist any MLlib model at ``path``; an existing path is an error unless ``overwrite``."""
+    writer = model.write()
+    if overwrite:
+        writer = writer.overwrite()
+    writer.save(path)
 
 
 def save_feature_model(model: PipelineModel, path: str) -> None:

@@ -1,4 +1,9 @@
-"""Parquet tables and CSV reports."""
+"""Parquet tables and CSV reports.
+
+Writers refuse an existing path by default: a job writes each output into a
+new folder, so re-running it gives a new, equal table and never deletes an
+earlier one. Pass ``mode="overwrite"`` to replace a table on purpose.
+"""
 
 from __future__ import annotations
 
@@ -36,12 +41,12 @@ def cluster_by_keys(df: DataFrame, keys=("year", "property_type"), n: int | None
     return df.hint("rebalance", *keys)
 
 
-def write_partitioned(df: DataFrame, path: str, keys=("year", "property_type"), mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, keys=("year", "property_type"), mode: str = "errorifexists") -> None:
     """Write a folder-partitioned Parquet table."""
     cluster_by_keys(df, keys).write.mode(mode).partitionBy(*keys).parquet(path)
 
 
-def write_features(df: DataFrame, path: str, partition_by=("year",), mode: str = "overwrite") -> None:
+def write_features(df: DataFrame, path: str, partition_by=("year",), mode: str = "errorifexists") -> None:
     """Write a feature table, partitioned by year so time splits prune folders."""
     w = cluster_by_keys(df, partition_by).write.mode(mode)
     if partition_by:
@@ -49,7 +54,7 @@ def write_features(df: DataFrame, path: str, partition_by=("year",), mode: str =
     w.parquet(path)
 
 
-def export_report(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def export_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a bounded report or extract as one CSV file with a header.
 
     One file means one writing task: use it for aggregates and capped extracts,
