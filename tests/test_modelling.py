@@ -106,7 +106,10 @@ def test_safe_features_ignore_test_labels(spark, sf0001):
     finally:
         a.release()
         b.release()
-    assert fa == fb
+    # Sums merge in whatever order the tasks finish, so compare to rounding error.
+    assert fa.keys() == fb.keys()
+    for k in fa:
+        assert np.allclose(fa[k], fb[k], rtol=1e-12, atol=1e-12), k
 
 
 @pytest.fixture(scope="module")
