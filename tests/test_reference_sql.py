@@ -29,3 +29,33 @@ def test_job_matches_reference_sql(spark, request, which, name):
     data_dir = request.getfixturevalue(which)
     cols, rows = duck(data_dir, reference_sql(name))
     assert_same_rows(job(name)(spark, data_dir), cols, rows, f"{name}@{which}")
+
+
+def test_price_quartiles_are_observed_prices_within_rank_tolerance(spark, sf001):
+    import math
+
+    r = transfers.price_summary(spark, sf001).first()
+    prices = sorted(x.price for x in transfers.clean_transfers(spark, sf001).select("price").collect()
+                    if x.price is not None)
+    n = len(prices)
+    assert r["count"] == n and r["min"] == prices[0] and r["max"] == prices[-1]
+    tol = math.ceil(0.01 * n)
+    for q, value in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+        target = math.ceil(q * n)
+        ranks = [i + 1 for i, p in enumerate(prices) if p == value]
+        assert ranks and min(abs(k - target) for k in ranks) <= tol
+
+
+def test_evaluation_reports_write_the_rows_of_each_report(spark, sf001, scratch_dir):
+    from pricewise.plans.common import load
+
+    summary = scoring.write_evaluation_reports(load(spark, sf001, "scored_transfers"),
+                                               load(spark, sf001, "model_fits"), scratch_dir).first()
+    for name in ("compare_models", "error_stats", "error_distribution", "error_by_type", "worst_regions",
+                 "error_by_price_range", "residual_stats", "paired_error_test", "prediction_extract"):
+        written = spark.read.option("header", "true").csv(f"{scratch_dir}/{name}.csv").count()
+        assert written == getattr(scoring, name)(spark, sf001).count(), name
+    best = scoring.best_model(spark, sf001).first()
+    assert summary.Best_Model == best.model
+    by_type = scoring.error_by_type(spark, sf001).filter(f"model = '{best.model}'").agg({"count": "sum"}).first()[0]
+    assert by_type == summary.Total_Test_Records
