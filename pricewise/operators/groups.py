@@ -86,6 +86,21 @@ def enrich(df: DataFrame, stats: DataFrame, keys, max_broadcast_rows: int = pres
     return df.join(side, list(keys), "left")
 
 
+def enrich_area(df: DataFrame, stats: DataFrame) -> DataFrame:
+    """Attach :func:`area_stats` by postcode area; a null area matches nothing."""
+    return enrich(df, stats, ["postcode_area"])
+
+
+def enrich_district(df: DataFrame, stats: DataFrame) -> DataFrame:
+    """Attach :func:`district_stats` by district."""
+    return enrich(df, stats, ["district"])
+
+
+def enrich_type_year(df: DataFrame, stats: DataFrame) -> DataFrame:
+    """Attach :func:`type_year_stats` by (property type, year)."""
+    return enrich(df, stats, ["property_type", "year"])
+
+
 def all_group_stats(df: DataFrame) -> DataFrame:
     """Area, district and (type, year) statistics in one scan and one shuffle.
 

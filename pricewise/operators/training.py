@@ -171,6 +171,11 @@ def tune_forest(sample: DataFrame, grid=None, folds: int = presets.TUNING_FOLDS,
     return Tuning(cv_model, report, seconds, rows, settings)
 
 
+def tuning_report(spark: SparkSession, tuning: Tuning) -> DataFrame:
+    """Every setting of a search with its mean RMSE over the folds; the winner flagged."""
+    return spark.createDataFrame(tuning.report, TUNING_SCHEMA)
+
+
 CURVE_SCHEMA = T.StructType([
     T.StructField("sample_fraction", T.DoubleType()), T.StructField("sample_size", T.LongType()),
     T.StructField("training_time", T.DoubleType()), T.StructField("validation_rmse", T.DoubleType()),

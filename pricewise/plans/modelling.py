@@ -164,7 +164,7 @@ def ensure_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
         save_model(result.cv_model, path)
         TR.record_fit(spark, TR.Fit("Tuned RF", result.best_model, result.seconds, result.train_rows,
                                     result.settings), fit_log_path(spark, data_dir))
-        spark.createDataFrame(result.report, TR.TUNING_SCHEMA).coalesce(1).write.parquet(report)
+        TR.tuning_report(spark, result).coalesce(1).write.parquet(report)
     return spark.read.schema(TR.TUNING_SCHEMA).parquet(report)
 
 
