@@ -31,10 +31,14 @@ def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 
 def start_csv_ingest(spark: SparkSession, landing_dir: str, table_path: str, quarantine_path: str,
-                     checkpoint_dir: str, available_now: bool = False,
-                     processing_time: str = "1 minute") -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the clean-table and quarantine queries; returns both handles."""
-    landed = landed_stream(spark, landing_dir)
+                     checkpoint_dir: str, available_now: bool = False, processing_time: str = "1 minute",
+                     max_files_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the clean-table and quarantine queries; returns both handles.
+
+    ``max_files_per_trigger`` bounds the files of one micro-batch, so a burst
+    of landed files is taken in several batches rather than one.
+    """
+    landed = landed_stream(spark, landing_dir, max_files_per_trigger)
     clean = clean_transfers(CSV.valid_records(landed))
     rejected = CSV.rejected_records(landed)
 
