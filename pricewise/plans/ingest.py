@@ -11,7 +11,7 @@ from pricewise.operators.clean import clean_transfers, date_columns
 from pricewise.plans.common import load
 from pricewise.session import run_folder
 from pricewise.sources import csv_files as CSV
-from pricewise.sources.tables import write_partitioned
+from pricewise.sources.tables import export_report, write_partitioned
 
 CLEAN_SCHEMA = T.StructType(
     [T.StructField(f.name, T.DateType() if f.name == "date_of_transfer" else f.dataType, True)
@@ -54,14 +54,18 @@ def ingest_strict(spark: SparkSession, csv_path: str, table_path: str, quarantin
     return table
 
 
-def ingest_permissive(spark: SparkSession, csv_path: str, table_path: str) -> tuple[DataFrame, int]:
+def ingest_permissive(spark: SparkSession, csv_path: str, table_path: str,
+                      report_path: str | None = None) -> tuple[DataFrame, int]:
     """Land every record as the one-step script does: no trimming, bad fields null.
 
-    Returns the landed rows and the number of rows loaded.
+    Returns the landed rows and the number of rows loaded; with ``report_path``
+    the count is also written there as a one-row CSV report.
     """
     df = date_columns(CSV.read_csv_permissive(spark, csv_path)).select(*presets.CLEAN_COLUMNS)
     write_partitioned(df, table_path, PARTITION_KEYS)
     loaded = read_back(spark, table_path).count()
+    if report_path:
+        export_report(spark.createDataFrame([(table_path, loaded)], "table string, rows_loaded long"), report_path)
     return df, loaded
 
 

@@ -31,7 +31,7 @@ def run_pipeline(spark: SparkSession, csv_path: str, out_root: str,
     """
     stage = "ingest"
     try:
-        _, loaded = ingest_permissive(spark, csv_path, f"{out_root}/clean")
+        _, loaded = ingest_permissive(spark, csv_path, f"{out_root}/clean", f"{out_root}/load_report.csv")
         stage = "features"
         landed = spark.read.parquet(f"{out_root}/clean")
         fs = ENC.features_basic(landed.select(*presets.RAW_COLUMNS, "date_of_transfer"))
@@ -58,3 +58,29 @@ def run_pipeline(spark: SparkSession, csv_path: str, out_root: str,
         raise
     except Exception as e:
         raise PipelineError(stage, e) from e
+
+
+def main(argv: list[str] | None = None) -> int:
+    """``python -m pricewise.plans.pipeline CSV_FOLDER OUTPUT_FOLDER``: 0 on success, 1 on any stage error."""
+    import sys
+
+    from pyspark.sql import SparkSession
+
+    args = sys.argv[1:] if argv is None else argv
+    if len(args) != 2:
+        print("usage: python -m pricewise.plans.pipeline CSV_FOLDER OUTPUT_FOLDER", file=sys.stderr)
+        return 2
+    spark = SparkSession.builder.appName("pricewise-pipeline").getOrCreate()
+    try:
+        row = run_pipeline(spark, args[0], args[1]).first()
+        print(row.asDict())
+        return 0
+    except PipelineError as e:
+        print(f"failed: {e}", file=sys.stderr)
+        return 1
+    finally:
+        spark.stop()
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
