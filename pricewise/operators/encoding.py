@@ -105,6 +105,18 @@ class FeatureSet:
                                    for c in cols])
 
 
+_KEEP = ("transaction_id", "price", "year", "property_type", "postcode_area")
+
+
+def _narrow(df: DataFrame, numeric, categories, extra=()) -> DataFrame:
+    """Only the columns the pipeline and the feature table read, before persisting."""
+    cols = []
+    for c in (*_KEEP, *extra, *numeric, *categories):
+        if c in df.columns and c not in cols:
+            cols.append(c)
+    return df.select(*cols)
+
+
 def with_calendar_and_location(df: DataFrame) -> DataFrame:
     """Calendar parts, postcode prefixes and presence flags (flags before any fill)."""
     cal = calendar_columns("date_of_transfer")
@@ -125,8 +137,10 @@ def features_full(clean_df: DataFrame) -> FeatureSet:
     df = with_calendar_and_location(clean_df)
     df = G.add_group_features(df)
     # The indexers, the scaler and the table write each pass over these rows:
-    # keep them instead of re-reading and re-joining three times.
-    df = C.fill_unknown(df).persist(StorageLevel.MEMORY_AND_DISK)
+    # keep them, narrowed to what those passes read, instead of re-reading and
+    # re-joining three times.
+    df = _narrow(C.fill_unknown(df), presets.FULL_NUMERIC, presets.FULL_CATEGORIES).persist(
+        StorageLevel.MEMORY_AND_DISK)
     pipe = feature_pipeline(presets.FULL_NUMERIC, presets.FULL_CATEGORIES, invalid="skip")
     model = pipe.fit(df)
     out = C.filter_valid_prices(model.transform(df)).select(
@@ -147,7 +161,7 @@ def features_basic(raw: DataFrame) -> FeatureSet:
     df = raw.filter(F.col("date_of_transfer").isNotNull())
     cal = calendar_columns("date_of_transfer")
     df = df.withColumns({c: cal[c] for c in ("quarter", "day_of_week", "days_since_2019")})
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = _narrow(df, presets.BASIC_NUMERIC, presets.BASIC_CATEGORIES).persist(StorageLevel.MEMORY_AND_DISK)
     pipe = feature_pipeline(presets.BASIC_NUMERIC, presets.BASIC_CATEGORIES, invalid="error")
     model = pipe.fit(df)
     out = C.filter_valid_prices(model.transform(df)).select(
@@ -221,7 +235,8 @@ def features_safe(clean_df: DataFrame, folds: int = 5, fold_salt: str = "47:") -
     out = ty.join(t_side, ["property_type"], "left").withColumn(
         "property_year_avg_price",
         F.coalesce(F.col("property_year_avg_price"), F.col("__type_avg_price"), overall)).drop("__type_avg_price")
-    out = C.fill_unknown(out.fillna({c: 0 for c in presets.GROUP_SLOTS})).persist(StorageLevel.MEMORY_AND_DISK)
+    out = _narrow(C.fill_unknown(out.fillna({c: 0 for c in presets.GROUP_SLOTS})), presets.SAFE_NUMERIC,
+                  presets.SAFE_CATEGORIES, extra=("split",)).persist(StorageLevel.MEMORY_AND_DISK)
     pipe = feature_pipeline(presets.SAFE_NUMERIC, presets.SAFE_CATEGORIES, invalid="skip")
     model = pipe.fit(out.filter(F.col("split") == F.lit("train")))
     table = model.transform(out).select(
