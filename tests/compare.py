@@ -24,6 +24,8 @@ def duck(data_dir: str, sql: str):
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, bool):
         return int(v)
     if isinstance(v, (int, Decimal)) and not isinstance(v, bool):
@@ -44,6 +46,8 @@ def _key(row):
             out.append((0, ""))
         elif isinstance(v, float):
             out.append((1, float(f"{v:.6g}")))
+        elif isinstance(v, tuple):
+            out.append((3, tuple(float(f"{x:.6g}") if isinstance(x, float) else x for x in v)))
         else:
             out.append((2, str(v)))
     return tuple(out)
@@ -52,6 +56,9 @@ def _key(row):
 def _close(a, b):
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, tuple) or isinstance(b, tuple):
+        return isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b) and all(
+            _close(x, y) for x, y in zip(a, b))
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
     return a == b
