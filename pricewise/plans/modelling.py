@@ -9,6 +9,7 @@ saved, and every fit is logged in the layout of ``model_fits``.
 from __future__ import annotations
 
 import hashlib
+import threading
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +26,10 @@ from pricewise.session import path_exists, run_folder, session_folder
 from pricewise.sources.models import load_model, save_model
 from pricewise.sources.tables import export_report, vector_text, write_features
 
+# Jobs of one session may run in several threads; the build-once sections below
+# are serialised so two callers never write the same feature table or model.
+_BUILD_LOCK = threading.RLock()
+
 MODEL_KINDS = {"Linear Regression": "linear", "Decision Tree": "tree", "Random Forest": "forest", "GBT": "gbt"}
 
 
@@ -51,6 +56,11 @@ def write_feature_set(spark: SparkSession, fs: ENC.FeatureSet, folder: str, part
 
 
 def _feature_folder(spark: SparkSession, data_dir: str, layout: str) -> str:
+    with _BUILD_LOCK:
+        return _build_feature_folder(spark, data_dir, layout)
+
+
+def _build_feature_folder(spark: SparkSession, data_dir: str, layout: str) -> str:
     folder = f"{store(spark, data_dir)}/features-{layout}"
     if not path_exists(spark, f"{folder}/slots/_SUCCESS"):
         if layout == "full":
@@ -136,6 +146,11 @@ def layout_rows(features: DataFrame, layout: str, split: str) -> DataFrame:
 
 def ensure_model(spark: SparkSession, data_dir: str, name: str, layout: str = "full"):
     """The saved model ``name`` of a feature layout, fitted, saved and logged first when missing."""
+    with _BUILD_LOCK:
+        return _ensure_model(spark, data_dir, name, layout)
+
+
+def _ensure_model(spark: SparkSession, data_dir: str, name: str, layout: str):
     path = model_path(spark, data_dir, name, layout)
     if name == "Tuned RF":
         ensure_tuning(spark, data_dir)
@@ -157,6 +172,11 @@ def tuning_sample(features: DataFrame) -> DataFrame:
 
 def ensure_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuning report; the search runs, and the winner is saved as 'Tuned RF', when missing."""
+    with _BUILD_LOCK:
+        return _ensure_tuning(spark, data_dir)
+
+
+def _ensure_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     path = model_path(spark, data_dir, "Tuned RF")
     report = f"{path}-report"
     if not path_exists(spark, f"{report}/_SUCCESS"):
