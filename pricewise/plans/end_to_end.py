@@ -61,14 +61,14 @@ def run_pipeline(spark: SparkSession, csv_path: str, out_root: str,
 
 
 def main(argv: list[str] | None = None) -> int:
-    """``python -m pricewise.plans.pipeline CSV_FOLDER OUTPUT_FOLDER``: 0 on success, 1 on any stage error."""
+    """``python -m pricewise.plans.end_to_end CSV_FOLDER OUTPUT_FOLDER``: 0 on success, 1 on any stage error."""
     import sys
 
     from pyspark.sql import SparkSession
 
     args = sys.argv[1:] if argv is None else argv
     if len(args) != 2:
-        print("usage: python -m pricewise.plans.pipeline CSV_FOLDER OUTPUT_FOLDER", file=sys.stderr)
+        print("usage: python -m pricewise.plans.end_to_end CSV_FOLDER OUTPUT_FOLDER", file=sys.stderr)
         return 2
     spark = SparkSession.builder.appName("pricewise-pipeline").getOrCreate()
     try:

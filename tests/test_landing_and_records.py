@@ -25,6 +25,7 @@ def test_strict_and_permissive_readers_on_small_file(spark, scratch_dir):
     path = os.path.join(scratch_dir, "landing")
     os.makedirs(path)
     with open(os.path.join(path, "a.csv"), "w") as f:
+        # A made-up file: good, short, long, quoted and badly typed records.
         f.write('k,v,w\na,1,x\nb,bad,y\nc,3\nd,4,z,extra\ne,5,""\nf,6,"p ""q"", r"\n\ng,+7,q\n')
     schema = T.StructType([T.StructField(c, T.StringType()) for c in ("k", "v", "w")] +
                           [T.StructField(CSV.CORRUPT, T.StringType())])
@@ -139,6 +140,7 @@ def test_apply_changes_matches_python_and_is_idempotent(spark, odd, scratch_dir)
 
 
 def test_older_month_never_overrides_newer(spark, scratch_dir):
+    # A made-up sale, deleted in February, whose January change arrives afterwards.
     cols = list(presets.RAW_COLUMNS)
     base = spark.createDataFrame([tuple(["{1}", 100] + [None] * 13 + ["A"])], presets.RAW_SCHEMA)
     import datetime as dt

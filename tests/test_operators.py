@@ -1,4 +1,7 @@
-"""Operator behaviour on small inputs built here, odd rows included."""
+"""Operator behaviour on small inputs built here, odd rows included.
+
+Every sale, score and error in this module is made up for the test.
+"""
 
 from __future__ import annotations
 
@@ -21,7 +24,7 @@ from pricewise.operators.quantiles import exact_quantiles
 
 
 def raw_rows(spark, rows):
-    """Sales in the raw 16-column layout from (id, price, date, postcode, type) tuples."""
+    """Made-up sales in the raw 16-column layout from (id, price, date, postcode, type) tuples."""
     full = [(i, p, d, pc, t, "N", "F", "1", None, "ROAD", None, "TOWN", "DIST", "COUNTY", "A", "A")
             for i, p, d, pc, t in rows]
     return spark.createDataFrame(full, presets.RAW_SCHEMA)
