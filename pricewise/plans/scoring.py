@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewise.operators import evaluation as EV
 from pricewise.plans.common import load
@@ -116,8 +117,14 @@ def write_evaluation_reports(scored_df: DataFrame, fits: DataFrame, out_dir: str
             "prediction_extract": EV.prediction_extract(errors),
             "evaluation_summary": summary,
         }
+        orders = {
+            "error_distribution": ["model", F.desc("count"), "error_category"],
+            "error_by_type": ["model", F.asc_nulls_last("property_type")],
+            "worst_regions": ["model", "rank"],
+            "error_by_price_range": ["model", F.asc_nulls_last("band_order")],
+        }
         for name, df in reports.items():
-            export_report(df, f"{out_dir}/{name}.csv")
+            export_report(df, f"{out_dir}/{name}.csv", order_by=orders.get(name))
         return summary
     finally:
         errors.unpersist()

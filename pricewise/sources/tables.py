@@ -54,14 +54,19 @@ def write_features(df: DataFrame, path: str, partition_by=("year",), mode: str =
     w.parquet(path)
 
 
-def export_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def export_report(df: DataFrame, path: str, mode: str = "errorifexists", order_by=None) -> None:
     """Write a bounded report or extract as one CSV file with a header.
 
-    One file means one writing task: use it for aggregates and capped extracts,
-    not for tables that grow with the data.
+    The rows are gathered by a shuffle into one partition, so the work before
+    it (a scan and filter, say) stays parallel and only the write is a single
+    task; a narrow ``coalesce(1)`` would pull that work into the one task too.
+    ``order_by`` restores a report's order inside the partition. A result
+    that is already one partition, such as a top-k extract, is written as it is.
     """
-    (df.coalesce(1).write.mode(mode).option("header", "true").option("quote", '"').option("escape", '"')
-     .csv(path))
+    one = df if df.rdd.getNumPartitions() == 1 else df.repartition(1)
+    if order_by:
+        one = one.sortWithinPartitions(*order_by)
+    (one.write.mode(mode).option("header", "true").option("quote", '"').option("escape", '"').csv(path))
 
 
 def vector_text(col: str) -> F.Column:

@@ -59,3 +59,18 @@ def test_evaluation_reports_write_the_rows_of_each_report(spark, sf001, scratch_
     assert summary.Best_Model == best.model
     by_type = scoring.error_by_type(spark, sf001).filter(f"model = '{best.model}'").agg({"count": "sum"}).first()[0]
     assert by_type == summary.Total_Test_Records
+
+
+def test_written_band_report_keeps_band_order(spark, sf001, scratch_dir):
+    import csv as csv_module
+    import glob
+
+    from pricewise.plans.common import load
+
+    scoring.write_evaluation_reports(load(spark, sf001, "scored_transfers"), load(spark, sf001, "model_fits"),
+                                     scratch_dir)
+    files = glob.glob(f"{scratch_dir}/error_by_price_range.csv/part-*.csv")
+    assert len(files) == 1
+    rows = list(csv_module.DictReader(open(files[0])))
+    keys = [(r["model"], int(r["band_order"]) if r["band_order"] else 99) for r in rows]
+    assert keys == sorted(keys)
