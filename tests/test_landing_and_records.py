@@ -158,3 +158,19 @@ def test_older_month_never_overrides_newer(spark, scratch_dir):
     changes.merge_into_table(spark, root, change_jan)  # January arriving late
     assert changes.read_sales_table(spark, root).count() == 0
     assert cols[0] == "transaction_id"
+
+
+def test_uncommitted_version_is_ignored(spark, scratch_dir):
+    from pricewise.sources import versioned as V
+
+    root = os.path.join(scratch_dir, "table")
+    V.write_version(spark.createDataFrame([(1,)], "x int"), root, 0)
+    # A version 1 attempt that died before its job commit: data files but no _SUCCESS marker.
+    broken = os.path.join(root, "v=000000000001.deadbeef0000")
+    os.makedirs(broken)
+    open(os.path.join(broken, "part-00000.parquet"), "wb").write(b"not parquet")
+    assert V.current_version(spark, root)[0] == 0
+    assert [r.x for r in V.read_current(spark, root).collect()] == [1]
+    V.write_version(spark.createDataFrame([(2,)], "x int"), root, 1)
+    assert [r.x for r in V.read_current(spark, root).collect()] == [2]
+    assert V.current_version(spark, root, below=1)[0] == 0
