@@ -59,13 +59,26 @@ def null_profile_by(df: DataFrame, by: str = "year", cols=None) -> DataFrame:
     return _unpivot_nulls(wide, cols, by=[by])
 
 
-def price_summary(clean: DataFrame, col: str = "price", accuracy: int = 10_000) -> DataFrame:
+def price_summary(clean: DataFrame, col: str = "price", accuracy: int = 10_000, exact: bool = False) -> DataFrame:
     """Count, mean, deviation, extremes and approximate quartiles of non-null prices.
 
     Quartiles are observed values from Spark's streaming quantile sketch, with a
-    rank error of at most 1/``accuracy`` of the count.
+    rank error of at most 1/``accuracy`` of the count. With ``exact`` they are
+    the observed prices of rank ceil(q * count), found without sorting the column.
     """
     c = F.col(col)
+    if exact:
+        from pricewise.operators.quantiles import exact_quantiles
+
+        base = clean.filter(c.isNotNull()).agg(
+            F.count(c).alias("count"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("stddev"),
+            F.min(c).alias("min"), F.max(c).alias("max"), F.lit(0).alias("__g"))
+        qs = exact_quantiles(clean.withColumn("__g", F.lit(0)), col, ["__g"], [0.25, 0.5, 0.75],
+                             ["p25", "p50", "p75"], interpolate=False)
+        out = base.join(qs, "__g", "left")
+        return out.select("count", "mean", "stddev", "min",
+                          *[F.col(q).cast(clean.schema[col].dataType).alias(q) for q in ("p25", "p50", "p75")],
+                          "max")
     q = F.percentile_approx(c, [0.25, 0.5, 0.75], accuracy)
     return clean.filter(c.isNotNull()).agg(
         F.count(c).alias("count"),

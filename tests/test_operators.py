@@ -225,3 +225,15 @@ def test_null_profile_rounds_half_even(spark, n):
     df = spark.createDataFrame(rows, T.StructType([T.StructField("c", T.StringType())]))
     r = null_profile(df).first()
     assert r.null_count == n and r.total_rows == 8 and r.null_pct == round(100 * n / 8, 2)
+
+
+def test_exact_price_summary_uses_ceiling_ranks(spark):
+    from pricewise.operators.profile import price_summary
+
+    prices = [5, 1, 9, 3, 7, 2, None, 8]  # made-up prices; one null is skipped
+    df = spark.createDataFrame([(p,) for p in prices], "price int")
+    r = price_summary(df, exact=True).first()
+    vals = sorted(p for p in prices if p is not None)
+    n = len(vals)
+    assert (r["count"], r["min"], r["max"]) == (n, 1, 9)
+    assert (r.p25, r.p50, r.p75) == tuple(vals[math.ceil(q * n) - 1] for q in (0.25, 0.5, 0.75))

@@ -44,6 +44,10 @@ def test_price_quartiles_are_observed_prices_within_rank_tolerance(spark, sf001)
         target = math.ceil(q * n)
         ranks = [i + 1 for i, p in enumerate(prices) if p == value]
         assert ranks and min(abs(k - target) for k in ranks) <= tol
+    from pricewise.operators.profile import price_summary
+
+    exact = price_summary(transfers.clean_transfers(spark, sf001), exact=True).first()
+    assert (exact.p25, exact.p50, exact.p75) == tuple(prices[math.ceil(q * n) - 1] for q in (0.25, 0.5, 0.75))
 
 
 def test_evaluation_reports_write_the_rows_of_each_report(spark, sf001, scratch_dir):
