@@ -9,7 +9,9 @@ bytes of each identifier's piece.
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,31 +35,32 @@ def parse_ranks(ranks_file: bytes) -> dict[bytes, int]:
 def fold_merges(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Identifiers of ``word``: merge the adjacent pair of lowest rank until none has a rank.
 
-    All places of the lowest pair are merged in one pass from the left. As
-    every piece of a trained vocabulary encodes to itself, no merge can yield
-    a pair of lower rank, so this equals merging them one at a time.
+    A pair found at several places is merged at all of them in one pass from
+    the left. As every piece of a trained vocabulary encodes to itself, no
+    merge can yield a pair of lower rank, so this equals merging one at a time.
     """
     if word in ranks:
         return [ranks[word]]
+    rank, none = ranks.get, len(ranks) + 256
     pieces = [word[i : i + 1] for i in range(len(word))]
-    while len(pieces) > 1:
-        pairs = [ranks.get(a + b) for a, b in zip(pieces, pieces[1:])]
-        lowest = min((r for r in pairs if r is not None), default=None)
-        if lowest is None:
-            break
+    pairs = [rank(word[i : i + 2], none) for i in range(len(word) - 1)]
+    while pairs and (lowest := min(pairs)) < none:
         if pairs.count(lowest) == 1:
             i = pairs.index(lowest)
-            pieces[i : i + 2] = [pieces[i] + pieces[i + 1]]
+            pieces[i] = merged = pieces[i] + pieces.pop(i + 1)
+            del pairs[i]
+            if i < len(pairs):
+                pairs[i] = rank(merged + pieces[i + 1], none)
+            if i:
+                pairs[i - 1] = rank(pieces[i - 1] + merged, none)
             continue
-        merged, i = [], 0
+        joined, i = [], 0
         while i < len(pieces):
-            if i < len(pairs) and pairs[i] == lowest:
-                merged.append(pieces[i] + pieces[i + 1])
-                i += 2
-            else:
-                merged.append(pieces[i])
-                i += 1
-        pieces = merged
+            width = 2 if i < len(pairs) and pairs[i] == lowest else 1
+            joined.append(b"".join(pieces[i : i + width]))
+            i += width
+        pieces = joined
+        pairs = [rank(a + b, none) for a, b in zip(pieces, pieces[1:])]
     return [ranks[p] for p in pieces]
 
 
@@ -67,15 +70,20 @@ class WordIds(dict):
     def __init__(self, ranks: dict[bytes, int]) -> None:
         import regex
 
-        self.ranks = ranks
+        self.ranks, self.pieces = ranks, {}
         pattern = SPLIT_PATTERN.replace(r"^\s", f"^{UNICODE_SPACE}").replace(r"\s", f"[{UNICODE_SPACE}]")
         self.split = regex.compile(pattern.replace(r"\S", f"[^{UNICODE_SPACE}]")).findall
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = [i for piece in self.split(word) for i in fold_merges(piece.encode(), self.ranks)]
-        self[word] = packed = np.array(ids, dtype="<u4").tobytes()
+            self.pieces.clear()
+        found = self.split(word)
+        for piece in found:
+            if piece not in self.pieces:
+                ids = fold_merges(piece.encode(), self.ranks)
+                self.pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        self[word] = packed = b"".join(map(self.pieces.__getitem__, found))
         return packed
 
 
@@ -132,10 +140,21 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
 
 
 def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """doc_id, n_tokens and the SHA-256 of each document's identifiers and of the bytes decoded from them."""
+    """doc_id, n_tokens and the SHA-256 of each document's identifiers and of the bytes decoded from them.
+
+    Both directions run in one pass, so identifiers never leave the task.
+    """
     ranks_file = read_whole(docs.sparkSession, ranks_path)
-    encoded = encode_documents(docs.select("doc_id", "text"), ranks_path)
-    return encoded.select(
-        "doc_id", "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("token_ids"), ranks_file), 256).alias("decoded_sha256"))
+
+    @F.pandas_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        ranks = parse_ranks(ranks_file)
+        encode_text, decode_ids = encoder(ranks), decoder(ranks)
+        for texts in batches:
+            rows = []
+            for text in texts:
+                ids = encode_text(text) if text else b""
+                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decode_ids(ids)).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select("doc_id", digests("text").alias("digest")).select("doc_id", "digest.*")
