@@ -6,8 +6,20 @@ Every job reads whole tables and takes ``(spark, data_dir)``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricewise.llm import byte_pairs, token_counts
+from pricewise.llm import (
+    byte_pairs,
+    language,
+    mixing,
+    near_duplicates,
+    neighbour_quality,
+    quality_rules,
+    repeated_passages,
+    token_counts,
+    toxicity,
+    vector_search,
+)
 from pricewise.llm.words import tokenizer_file
 
 
@@ -24,3 +36,49 @@ def document_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's identifiers and of the text decoded from them."""
     return byte_pairs.round_trip_digests(
         table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
+def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the rules learned from the labels keep it."""
+    docs = table(spark, data_dir, "documents")
+    return quality_rules.judge(docs, quality_rules.fit_rules(docs, table(spark, data_dir, "labels")))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their three-word shingles."""
+    return near_duplicates.similar_documents(table(spark, data_dir, "documents"), width=3, percent=85)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources by weight takes."""
+    drawn = mixing.draw_copies(table(spark, data_dir, "documents"))
+    return drawn.withColumn("taken", F.col("copies") * F.col("size")).select(
+        "doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the passages that an earlier document or place has, and the sentences cut."""
+    cut = repeated_passages.remove_repeats(table(spark, data_dir, "documents"))
+    return cut.select("doc_id", F.col("_spans").isNotNull().alias("repeats_removed"), F.col("_spans").alias("removed_spans"),
+                      "text")
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is of good quality, by its most similar labelled ones."""
+    return neighbour_quality.score_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding with all others."""
+    vectors = vector_search.whole_vectors(table(spark, data_dir, "embeddings"))
+    return vector_search.best_products(vectors, F.col("vec_id") % 50 == 0)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document."""
+    return language.predict_languages(table(spark, data_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are toxic, and in what way."""
+    return toxicity.find_toxic(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
