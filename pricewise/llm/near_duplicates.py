@@ -31,6 +31,10 @@ MARGIN = 0.2
 BLOCK = 256
 
 
+#: An odd factor for each register orders the hashes anew.
+_SEEDS = scramble(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
+
+
 def band_width(threshold: float) -> int:
     """The most registers a band can have for a pair at the threshold to meet all but surely."""
     fits = [r for r in range(1, 13) if (1 - threshold**r) ** (REGISTERS // r) <= MISSED]
@@ -39,10 +43,9 @@ def band_width(threshold: float) -> int:
 
 def registers(hashes: np.ndarray) -> np.ndarray:
     """The sketch of a non-empty set of 64-bit hashes."""
-    seeds = scramble(np.arange(1, REGISTERS + 1, dtype=np.uint64))
-    lowest = np.empty(REGISTERS, dtype=np.uint64)
-    for i, seed in enumerate(seeds):
-        lowest[i] = ((hashes ^ seed) * (seed | np.uint64(1))).min()
+    lowest = np.full(REGISTERS, np.iinfo(np.uint64).max, dtype=np.uint64)
+    for i in range(0, len(hashes), 1024):
+        np.minimum(lowest, (hashes[i : i + 1024, None] * _SEEDS).min(0), out=lowest)
     spread = -np.log1p(-np.minimum((lowest.astype(float) + 1) / 2.0**64, 1 - 1e-16))
     return np.clip(np.floor(1 - np.log(spread) / np.log(BASE)), 0, 65535).astype("<u2")
 
@@ -179,9 +182,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     crowded = met.join(meetings.filter("n > 2").select("meeting"), "meeting", "left_semi")
     needed = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).union(crowded.select("node")).distinct()
-    # An id with several texts is represented by the one its node was made from.
+    # An id with several texts is represented by the longest.
     sets = (texts.join(needed, "doc_id", "left_semi").select(F.col("doc_id").alias("node"), hashes("text").alias("hashes"))
-            .filter(F.size("hashes") > 0).groupBy("node").agg(F.first("hashes").alias("hashes")).checkpoint())
+            .groupBy("node").agg(F.max_by("hashes", F.size("hashes")).alias("hashes")).checkpoint())
 
     of = lambda side: sets.select(F.col("node").alias(side), F.col("hashes").alias(f"set_{side}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))

@@ -51,7 +51,8 @@ class Shingler:
         if len(words) < self.width:
             words = np.concatenate((words, np.zeros(self.width - len(words), np.uint64)))
         n = len(words) - self.width + 1
-        hashes = words[:n]
+        hashes = words[:n].copy()
         for k in range(1, self.width):
-            hashes = scramble(hashes) + words[k : k + n]
-        return np.unique(scramble(hashes))
+            hashes += words[k : k + n] * self.power[2 * k]
+        hashes = np.sort(scramble(hashes))
+        return hashes[np.concatenate(([True], hashes[1:] != hashes[:-1]))]

@@ -37,10 +37,12 @@ def words_of(text: str | None) -> set[str]:
 
 
 def fit_linear(x: np.ndarray, y: np.ndarray, ridge: float = 0.3, steps: int = 12) -> np.ndarray:
-    """Weights of a ridge logistic regression, intercept last, by Newton's method."""
+    """Weights of a ridge logistic regression, intercept last, by Newton's method. Without positive rows all are unlikely."""
     x = np.hstack([x, np.ones((len(x), 1))])
     w = np.zeros(x.shape[1])
     w[-1] = np.log((y.sum() + 0.5) / (len(y) - y.sum() + 1.5))
+    if not y.any():
+        return w
     penalty = np.full(len(w), ridge)
     penalty[-1] = 1e-6
     for _ in range(steps):

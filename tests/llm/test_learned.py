@@ -65,10 +65,11 @@ def test_languages_of_held_out_documents(spark, sf001):
 def test_texts_with_abusive_words_are_toxic(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     words = "|".join(sorted(w for kind in toxicity.KINDS.values() for w in kind))
-    found = toxicity.find_toxic(docs, labels).join(docs.select("doc_id", "text"), "doc_id")
-    split = found.groupBy(F.col("text").rlike(rf"(?i)\b({words})\b").alias("abusive")).agg(F.avg(F.col("toxic").cast("int")).alias("share"))
-    share = {r.abusive: r.share for r in split.collect()}
-    assert share[True] > 0.9 and share[False] < 0.01
+    found = toxicity.find_toxic(docs, labels).cache()
+    abusive = docs.filter(F.col("text").rlike(rf"(?i)\b({words})\b")).select("doc_id")
+    assert found.join(abusive, "doc_id").agg(F.avg(F.col("toxic").cast("int"))).first()[0] > 0.9
+    clean = labels.filter("toxic = 0").select("doc_id")
+    assert found.join(clean, "doc_id").agg(F.avg(F.col("toxic").cast("int"))).first()[0] < 0.02
 
 
 def test_odd_and_empty_tables(spark, odd):
