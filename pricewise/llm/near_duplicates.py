@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pricewise.llm.components import components
 from pricewise.llm.shingles import Shingler, scramble
+from pricewise.llm.skew import join_groups
 from pricewise.session import checkpoint_root
 
 #: Registers of a sketch, and the base by whose powers they are spaced.
@@ -166,8 +167,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
              .select(F.col("doc_id").alias("a"), F.col("node").alias("b")))
 
     bands = nodes.select(F.explode("bands").alias("meeting"), "node")
-    meetings = (bands.groupBy("meeting").agg(F.min("node").alias("host"), F.count("*").alias("n")).filter("n > 1"))
-    met = bands.join(meetings, "meeting").filter("node != host").checkpoint()
+    meetings = (bands.groupBy("meeting").agg(F.min("node").alias("host"), F.count("*").alias("n"))
+                .filter("n > 1").checkpoint())
+    total = nodes.count() * (REGISTERS // band_width(threshold))
+    met = join_groups(bands, meetings, "meeting", total).filter("node != host").checkpoint()
 
     sketch = lambda side: nodes.select(F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}"),
                                        F.col("n_shingles").alias(f"n_{side}"))
@@ -180,7 +183,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         for part in batches:
             yield pd.Series([shingle(text).view(np.int64) for text in part], dtype="object")
 
-    crowded = met.join(meetings.filter("n > 2").select("meeting"), "meeting", "left_semi")
+    crowded = met.filter("n > 2").select("meeting", "node")
     needed = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).union(crowded.select("node")).distinct()
     # An id with several texts is represented by the longest.
     sets = (texts.join(needed, "doc_id", "left_semi").select(F.col("doc_id").alias("node"), hashes("text").alias("hashes"))

@@ -145,7 +145,7 @@ def learn_rules(rows: list[tuple], most_rules: int = 12, longest: int = 4, preci
     """
     if not rows:
         return []
-    table = np.array(rows, dtype=float)
+    table = np.nan_to_num(np.array(rows, dtype=float))
     poor, pruning = table[:, 0] == 0, table[:, 1] == 2
     values = {name: table[:, 2 + i] for i, name in enumerate(FEATURES)}
     rules: list[Rule] = []
@@ -187,10 +187,10 @@ def fit_rules(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> list[Ru
     chosen = (labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.min("quality").alias("_label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    rows = (with_statistics(docs.join(F.broadcast(chosen), "doc_id"), "doc_id", "_label")
-            .filter(~base_failed())
-            .select("_label", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(3)), *map(F.expr, FEATURES.values())))
-    return learn_rules(sorted(tuple(r) for r in rows.collect()))
+    # The base test is applied to the collected rows: as a filter it would move before the join, to all documents.
+    rows = with_statistics(docs.join(F.broadcast(chosen), "doc_id"), "doc_id", "_label").select(
+        base_failed(), "_label", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(3)), *map(F.expr, FEATURES.values()))
+    return learn_rules(sorted(tuple(r)[1:] for r in rows.collect() if not r[0]))
 
 
 def judge(docs: DataFrame, rules: list[Rule]) -> DataFrame:

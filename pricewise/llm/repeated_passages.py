@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewise.llm.skew import join_groups
 from pricewise.session import checkpoint_root
 
 #: A sentence ends after a line feed, or after white space behind a full stop, question or exclamation mark.
@@ -81,9 +82,9 @@ def repeated_spans(docs: DataFrame, sentences: int = SENTENCES, words: int = WOR
     spans = (found.select("doc_id", F.explode(F.arrays_zip("r.keys", "r.first", "r.last")).alias("s"))
              .select(F.col("s.keys").alias("key"), "doc_id", F.col("s.first").alias("first"), F.col("s.last").alias("last"))
              .checkpoint())
-    repeated = (spans.groupBy("key").agg(F.min(F.struct("doc_id", "first")).alias("_kept"), F.count("*").alias("_n"))
-                .filter("_n > 1").drop("_n"))
-    later = spans.join(repeated, "key").filter(F.struct("doc_id", "first") != F.col("_kept"))
+    repeated = (spans.groupBy("key").agg(F.min(F.struct("doc_id", "first")).alias("_kept"), F.count("*").alias("n"))
+                .filter("n > 1").checkpoint())
+    later = join_groups(spans, repeated, "key", spans.count()).filter(F.struct("doc_id", "first") != F.col("_kept"))
     return later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
 
