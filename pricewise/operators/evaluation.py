@@ -49,7 +49,8 @@ def _metric_aggs(label: str = "label", prediction: str = "prediction") -> list[C
         F.count(F.lit(1)).alias("n"),
         F.avg(e * e).alias("mse"),
         F.avg(F.abs(e)).alias("mae"),
-        F.var_pop(F.col(label).cast("double")).alias("__var"),
+        # Rounding can leave a constant label a tiny variance, so its range decides.
+        F.when(F.max(label) > F.min(label), F.var_pop(F.col(label).cast("double"))).alias("__var"),
     ]
 
 
@@ -57,7 +58,7 @@ def _finish_metrics(df: DataFrame) -> DataFrame:
     """rmse and r2 from the aggregated columns; r2 is null for a constant label."""
     return df.withColumns({
         "rmse": F.sqrt("mse"),
-        "r2": F.when(F.col("__var") != 0, F.lit(1.0) - F.col("mse") / F.col("__var")),
+        "r2": F.lit(1.0) - F.col("mse") / F.col("__var"),
     })
 
 

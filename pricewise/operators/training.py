@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 
 from pricewise import presets
 from pricewise.functions.hashing import keep_fraction, keyed_bucket
-from pricewise.sources.tables import spread
 
 ESTIMATORS = {
     "Linear Regression": (LinearRegression, presets.LINEAR_PARAMS, "linear"),
@@ -58,9 +57,23 @@ class Fit:
     settings: str
 
 
+#: Rows of a partition of training data, and the fewest partitions.
+PARTITION_ROWS, PARTITIONS = 200_000, 16
+
+
+def settled(rows: DataFrame) -> DataFrame:
+    """``rows`` in partitions and an order that only their ids and number decide.
+
+    Tree learners sample by partition, so the same rows give the same model
+    on any number of cores and however they were stored.
+    """
+    n = max(PARTITIONS, -(-rows.count() // PARTITION_ROWS))
+    return rows.repartition(n, "transaction_id").sortWithinPartitions("transaction_id", "label")
+
+
 def fit_timed(name: str, estimator, train: DataFrame, settings: str | None = None) -> Fit:
     """Fit ``estimator`` on ``train``, persisted for the fit's passes; time the fit alone."""
-    data = spread(train.select("features", F.col("label").cast("double").alias("label"))).persist(
+    data = settled(train).select("features", F.col("label").cast("double").alias("label")).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         rows = data.count()
@@ -151,10 +164,10 @@ def tune_forest(sample: DataFrame, grid=None, folds: int = presets.TUNING_FOLDS,
     evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")
     cv = CrossValidator(estimator=rf, estimatorParamMaps=maps, evaluator=evaluator, numFolds=folds,
                         foldCol="fold", parallelism=parallelism, seed=seed)
-    data = spread(sample.select(
+    data = settled(sample).select(
         "features", F.col("label").cast("double").alias("label"),
         (keyed_bucket("transaction_id", fold_salt, folds)).alias("fold"),
-    )).persist(StorageLevel.MEMORY_AND_DISK)
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = data.count()
         start = time.perf_counter()

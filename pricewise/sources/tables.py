@@ -60,10 +60,9 @@ def export_report(df: DataFrame, path: str, mode: str = "errorifexists", order_b
     The rows are gathered by a shuffle into one partition, so the work before
     it (a scan and filter, say) stays parallel and only the write is a single
     task; a narrow ``coalesce(1)`` would pull that work into the one task too.
-    ``order_by`` restores a report's order inside the partition. A result
-    that is already one partition, such as a top-k extract, is written as it is.
+    ``order_by`` restores a report's order inside the partition.
     """
-    one = df if df.rdd.getNumPartitions() == 1 else df.repartition(1)
+    one = df.repartition(1)
     if order_by:
         one = one.sortWithinPartitions(*order_by)
     (one.write.mode(mode).option("header", "true").option("quote", '"').option("escape", '"').csv(path))

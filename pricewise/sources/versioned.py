@@ -1,47 +1,89 @@
-"""A Parquet table updated by whole new versions, for merges without a table format.
-
-Each update writes a complete new version into its own folder
-``v=<version>.<attempt>``; a version counts once Spark's job commit has
-written its ``_SUCCESS`` marker. Readers take the highest committed version,
-so a crash in the middle of a write leaves the previous version current, and
-nothing is ever overwritten or deleted. A replayed update of the same version
-from the same base produces the same rows, so either attempt may be read.
+"""A Parquet table updated by versions that hold only what changed.
+
+Rows live in hash buckets of their key. Each update writes the buckets it
+touches into a folder of its own, ``v=<version>.<attempt>``, which counts once
+Spark's job commit has written its ``_SUCCESS`` marker. A reader takes every
+bucket from the newest committed version that holds it, so a crash in the
+middle of a write leaves the table as it was, and nothing is ever overwritten
+or deleted. An update can carry a name; one whose name is committed already is a replay.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricewise.session import list_folder, path_exists
+from pricewise.session import list_folder
 
 _NAME = re.compile(r"^v=(\d+)\.([0-9a-f]+)$")
+#: Hash buckets of a new table. A table keeps its number, which the names of its bucket folders tell.
+BUCKETS = 64
+_BUCKET = re.compile(r"^__bucket_of_(\d+)=(\d+)$")
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _mark(name: str | None) -> str:
+    """What the attempts of a named update begin with; unnamed ones have nothing in common."""
+    return hashlib.sha256(name.encode()).hexdigest()[:20] if name else ""
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    out = []
-    for name in list_folder(spark, root):
-        m = _NAME.match(name)
-        if m and path_exists(spark, f"{root}/{name}/_SUCCESS"):
-            out.append((int(m.group(1)), name))
-    return sorted(out)
+    """Numbers and folder names of the committed versions, from one listing of their markers."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/v=*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    names = [status.getPath().getParent().getName() for status in found or []]
+    return sorted((int(m.group(1)), m.group(0)) for m in map(_NAME.match, names) if m)
+
+
+def current_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """The highest committed version."""
+    return max(committed_versions(spark, root), default=None)
+
+
+def is_committed(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether an update of this name has been committed."""
+    return any(folder.split(".")[1].startswith(_mark(name)) for _, folder in committed_versions(spark, root))
+
+
+def bucket_count(spark: SparkSession, root: str) -> int | None:
+    """The table's number of buckets, or None before its first row."""
+    for _, folder in committed_versions(spark, root):
+        for part in list_folder(spark, f"{root}/{folder}"):
+            if m := _BUCKET.match(part):
+                return int(m.group(1))
+    return None
 
 
-def current_version(spark: SparkSession, root: str, below: int | None = None) -> tuple[int, str] | None:
-    """The highest committed version, optionally the highest below ``below``."""
-    vs = [v for v in committed_versions(spark, root) if below is None or v[0] < below]
-    return vs[-1] if vs else None
+def bucket_paths(spark: SparkSession, root: str) -> dict[int, str]:
+    """The newest committed folder of every bucket."""
+    paths, buckets = {}, bucket_count(spark, root)
+    for _, folder in reversed(committed_versions(spark, root)):
+        if len(paths) == buckets:
+            break  # every bucket has been met in a newer version
+        for part in list_folder(spark, f"{root}/{folder}"):
+            if m := _BUCKET.match(part):
+                paths.setdefault(int(m.group(2)), f"{root}/{folder}/{part}")
+    return paths
 
 
-def read_current(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
-    v = current_version(spark, root, below)
-    return None if v is None else spark.read.parquet(f"{root}/{v[1]}")
+def read_current(spark: SparkSession, root: str, schema, buckets: set[int] | None = None) -> DataFrame:
+    """The table's rows, or those of the given buckets only."""
+    paths = [p for b, p in sorted(bucket_paths(spark, root).items()) if buckets is None or b in buckets]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def write_version(df: DataFrame, root: str, version: int) -> str:
-    """Write ``df`` as ``version`` into a fresh attempt folder and return its path."""
-    path = f"{root}/v={version:012d}.{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
+def write_version(df: DataFrame, root: str, key: str, name: str | None = None, buckets: int = BUCKETS) -> str:
+    """Write the buckets of ``df`` as the next version and return its folder. ``buckets`` holds for a new table only."""
+    latest = current_version(df.sparkSession, root)
+    path = f"{root}/v={latest[0] + 1 if latest else 0:012d}.{_mark(name)}{uuid.uuid4().hex[:12]}"
+    buckets = bucket_count(df.sparkSession, root) or buckets
+    column = f"__bucket_of_{buckets}"
+    df.withColumn(column, bucket_of(key, buckets)).hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(path)
     return path

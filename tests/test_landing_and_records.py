@@ -163,14 +163,58 @@ def test_older_month_never_overrides_newer(spark, scratch_dir):
 def test_uncommitted_version_is_ignored(spark, scratch_dir):
     from pricewise.sources import versioned as V
 
-    root = os.path.join(scratch_dir, "table")
-    V.write_version(spark.createDataFrame([(1,)], "x int"), root, 0)
-    # A version 1 attempt that died before its job commit: data files but no _SUCCESS marker.
-    broken = os.path.join(root, "v=000000000001.deadbeef0000")
-    os.makedirs(broken)
-    open(os.path.join(broken, "part-00000.parquet"), "wb").write(b"not parquet")
-    assert V.current_version(spark, root)[0] == 0
-    assert [r.x for r in V.read_current(spark, root).collect()] == [1]
-    V.write_version(spark.createDataFrame([(2,)], "x int"), root, 1)
-    assert [r.x for r in V.read_current(spark, root).collect()] == [2]
-    assert V.current_version(spark, root, below=1)[0] == 0
+    root = os.path.join(scratch_dir, "t")
+    first = V.write_version(spark.createDataFrame([(1,), (2,)], "x int"), root, "x")
+    # An attempt that died before its job commit: data files but no _SUCCESS marker.
+    dead = V.write_version(spark.createDataFrame([(3,)], "x int"), root, "x")
+    os.remove(os.path.join(dead, "_SUCCESS"))
+    assert sorted(r.x for r in V.read_current(spark, root, "x int").collect()) == [1, 2]
+    assert V.current_version(spark, root)[1] == os.path.basename(first)
+
+
+def _one_sale(spark, price, line_no, month=1, sale="{1}"):
+    """A made-up feed record that changes a sale."""
+    row = (sale, price, "2024-01-01 00:00", "AB1 2CD", "D", "N", "F", "1", None, "A ROAD", None, "TOWN", "DISTRICT", "COUNTY",
+           "A", "C")
+    return spark.createDataFrame([row], presets.RAW_SCHEMA).withColumns(
+        {"published_at": F.to_timestamp(F.lit(f"2024-{month:02d}-28")), "line_no": F.lit(line_no).cast("bigint")})
+
+
+def _prices(spark, root):
+    return {r.transaction_id: r.price for r in changes.read_sales_table(spark, root).collect()}
+
+
+def test_later_line_of_a_month_wins_in_any_order_and_other_buckets_stay(spark, scratch_dir):
+    from pricewise.sources import versioned as V
+
+    root = os.path.join(scratch_dir, "sales")
+    base = _one_sale(spark, 100, 1)
+    for i in range(2, 40):
+        base = base.union(_one_sale(spark, 100 + i, 1, sale=f"{{{i}}}"))
+    changes.start_sales_table(spark, root, base)
+    before = V.bucket_paths(spark, root)
+    changes.merge_into_table(spark, root, _one_sale(spark, 999, 9))
+    changes.merge_into_table(spark, root, _one_sale(spark, 555, 5))
+    after = V.bucket_paths(spark, root)
+    assert _prices(spark, root)["{1}"] == 999 and len(_prices(spark, root)) == 39
+    assert sum(before[b] != after[b] for b in before) == 1
+
+
+def test_streams_with_new_checkpoints_and_batch_merges_add_up(spark, scratch_dir):
+    from pricewise.streaming.updates import start_update_stream
+
+    root, feed = os.path.join(scratch_dir, "sales"), os.path.join(scratch_dir, "feed")
+    start = _one_sale(spark, 100, 1)
+
+    def run(checkpoint):
+        start_update_stream(spark, feed, start.schema, root, os.path.join(scratch_dir, checkpoint), current=start,
+                            available_now=True).awaitTermination()
+
+    _one_sale(spark, 200, 1, 2, "{2}").coalesce(1).write.mode("append").parquet(feed)
+    run("a")
+    changes.merge_into_table(spark, root, _one_sale(spark, 300, 1, 3, "{3}"))
+    _one_sale(spark, 400, 1, 4, "{4}").coalesce(1).write.mode("append").parquet(feed)
+    run("a")
+    _one_sale(spark, 900, 1, 5, "{9}").coalesce(1).write.mode("append").parquet(feed)
+    run("b")
+    assert _prices(spark, root) == {"{1}": 100, "{2}": 200, "{3}": 300, "{4}": 400, "{9}": 900}

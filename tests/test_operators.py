@@ -30,12 +30,6 @@ def raw_rows(spark, rows):
     return spark.createDataFrame(full, presets.RAW_SCHEMA)
 
 
-def test_sales_fixture_loads_with_three_columns(spark):
-    schema = "transaction_id string, price int, postcode string"
-    df = spark.createDataFrame([("{123}", 200000, "SW1A 1AA"), ("{456}", 350000, "E1 6AN")], schema)
-    assert df.count() == 2 and len(df.columns) == 3 and df.columns[0] == "transaction_id"
-
-
 def test_price_filter_is_strict_and_drops_nulls(spark):
     df = spark.createDataFrame([(p,) for p in (None, -1, 0, 1, 9_999_999, 10_000_000, 100000, 15000000)],
                                "price int")
@@ -237,3 +231,37 @@ def test_exact_price_summary_uses_ceiling_ranks(spark):
     n = len(vals)
     assert (r["count"], r["min"], r["max"]) == (n, 1, 9)
     assert (r.p25, r.p50, r.p75) == tuple(vals[math.ceil(q * n) - 1] for q in (0.25, 0.5, 0.75))
+
+
+def test_exact_quantiles_of_many_ties(spark):
+    # A million made-up values, ten different ones: 0 once, then 1 to 9.
+    df = spark.range(1_000_000).select(F.when(F.col("id") == 0, 0).otherwise(1 + F.col("id") % 9).cast("double").alias("v"))
+    r = exact_quantiles(df, "v", [], [0.0, 0.5, 0.999999, 1.0], ["low", "mid", "high", "top"]).first()
+    assert tuple(r) == (0.0, 5.0, 9.0, 9.0)
+
+
+def test_constant_label_has_no_r2(spark):
+    rows = spark.range(0, 10_007, 1, 7).select(
+        F.lit("m").alias("model"), F.lit("test").alias("split"), F.lit(100).alias("label"), (F.col("id") % 9 + 95.0).alias("prediction"))
+    r = EV.regression_metrics(rows).first()
+    assert r.n == 10_007 and r.mse > 0 and r.r2 is None
+
+
+def test_worst_regions_rank_and_ties(spark):
+    rows = [("m", area, 100_000, 100_000.0 + error) for area, error in
+            [("AA", 10), ("AA", 30), ("BB", 20), ("BB", 20), ("CC", 50), ("CC", 50), ("DD", 900), ("EE", 1), ("EE", 1)]]
+    df = spark.createDataFrame(rows, "model string, postcode_area string, label int, prediction double").withColumns(
+        {"split": F.lit("test"), "property_type": F.lit("D"), "year": F.lit(2023), "transaction_id": F.lit("x")})
+    out = EV.worst_regions(EV.add_prediction_errors(df), more_than=1, k=3).collect()
+    assert [r.postcode_area for r in sorted(out, key=lambda r: (-r.avg_error, r.postcode_area))] == ["CC", "AA", "BB"]
+
+
+def test_trees_do_not_depend_on_partitioning(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from pricewise.operators.training import predict, train_tree
+
+    rows = [(f"{{{i}}}", float(i * 37 % 1000), Vectors.dense([i % 101, i * i % 977, i % 7])) for i in range(3000)]
+    df = spark.createDataFrame(rows, ["transaction_id", "label", "features"])
+    few, many = (train_tree(df.repartition(n)).model for n in (2, 9))
+    assert sorted(predict(few, df).collect()) == sorted(predict(many, df).collect())
