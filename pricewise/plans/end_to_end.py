@@ -31,10 +31,9 @@ def run_pipeline(spark: SparkSession, csv_path: str, out_root: str,
     """
     stage = "ingest"
     try:
-        _, loaded = ingest_permissive(spark, csv_path, f"{out_root}/clean", f"{out_root}/load_report.csv")
+        landed, loaded = ingest_permissive(spark, csv_path, f"{out_root}/clean", f"{out_root}/load_report.csv")
         stage = "features"
-        landed = spark.read.parquet(f"{out_root}/clean")
-        fs = ENC.features_basic(landed.select(*presets.RAW_COLUMNS, "date_of_transfer"))
+        fs = ENC.features_basic(landed.select(*presets.RAW_COLUMNS))
         try:
             write_features(fs.table, f"{out_root}/features", ("year",))
         finally:

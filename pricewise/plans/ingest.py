@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewise import presets
@@ -26,31 +26,42 @@ class IngestError(RuntimeError):
     """The written table does not hold the rows that were read."""
 
 
+#: Folder names hold an empty property type and a null one alike; this column of the files tells them apart.
+EMPTY_TYPE = "property_type_is_empty"
+
+
+def with_empty_type(df: DataFrame) -> DataFrame:
+    """Clean rows as they are written: with the mark of an empty property type."""
+    return df.withColumn(EMPTY_TYPE, F.coalesce(F.col("property_type") == F.lit(""), F.lit(False)))
+
+
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     """The written clean table, with the declared types (no partition type inference)."""
-    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*presets.CLEAN_COLUMNS)
+    schema = T.StructType([*CLEAN_SCHEMA.fields, T.StructField(EMPTY_TYPE, T.BooleanType(), True)])
+    df = spark.read.schema(schema).parquet(path)
+    return df.withColumn("property_type", F.when(F.col(EMPTY_TYPE), F.lit("")).otherwise(F.col("property_type"))
+                         ).select(*presets.CLEAN_COLUMNS)
+
+
+def _write_checked(spark: SparkSession, clean: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write the clean table, read it back and compare its row count with the rows written."""
+    expected = write_partitioned(with_empty_type(clean), path, PARTITION_KEYS)
+    table = read_back(spark, path)
+    written = table.count()
+    if written != expected:
+        raise IngestError(f"{path}: holds {written} rows, {expected} were written")
+    return table, written
 
 
 def ingest_strict(spark: SparkSession, csv_path: str, table_path: str, quarantine_path: str | None = None) -> DataFrame:
-    """Land CSV files with the strict rules into a table partitioned by year and type.
+    """Land CSV files with the strict rules into a new table partitioned by year and type.
 
-    One scan feeds both outputs: valid records are cleaned and written,
-    rejected ones go to ``quarantine_path`` when given. The written table is
-    read back and its row count checked against the records kept.
+    Valid records are cleaned and written; the raw lines of rejected ones go to
+    ``quarantine_path`` when given. Returns the table as read back.
     """
-    landed = CSV.read_landed(spark, csv_path).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = clean_transfers(CSV.valid_records(landed))
-        expected = clean.count()
-        write_partitioned(clean, table_path, PARTITION_KEYS)
-        if quarantine_path:
-            CSV.rejected_records(landed).write.parquet(quarantine_path)
-    finally:
-        landed.unpersist()
-    table = read_back(spark, table_path)
-    written = table.count()
-    if written != expected:
-        raise IngestError(f"{table_path}: wrote {written} rows, read {expected}")
+    table, _ = _write_checked(spark, clean_transfers(CSV.read_csv_strict(spark, csv_path)), table_path)
+    if quarantine_path:
+        CSV.rejected_records(spark, csv_path).write.parquet(quarantine_path)
     return table
 
 
@@ -58,15 +69,14 @@ def ingest_permissive(spark: SparkSession, csv_path: str, table_path: str,
                       report_path: str | None = None) -> tuple[DataFrame, int]:
     """Land every record as the one-step script does: no trimming, bad fields null.
 
-    Returns the landed rows and the number of rows loaded; with ``report_path``
+    Returns the table as read back and the number of rows loaded; with ``report_path``
     the count is also written there as a one-row CSV report.
     """
     df = date_columns(CSV.read_csv_permissive(spark, csv_path)).select(*presets.CLEAN_COLUMNS)
-    write_partitioned(df, table_path, PARTITION_KEYS)
-    loaded = read_back(spark, table_path).count()
+    table, loaded = _write_checked(spark, df, table_path)
     if report_path:
         export_report(spark.createDataFrame([(table_path, loaded)], "table string, rows_loaded long"), report_path)
-    return df, loaded
+    return table, loaded
 
 
 def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

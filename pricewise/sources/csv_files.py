@@ -52,13 +52,18 @@ def _require_every_field(df: DataFrame) -> DataFrame:
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the CSV files under ``path`` as 16 text fields plus the
-    corrupt-record column, which holds the raw line of records whose field
-    count is not 16. One scan serves both the clean rows and the quarantine."""
+    corrupt-record column, which is set when a record's field count is not 16.
+    Lines of nothing but spaces are left out; :func:`blank_lines` reads those."""
+    return landed_fields(spark.read, path)
+
+
+def landed_fields(reader, path: str) -> DataFrame:
+    """:func:`read_landed` for a batch or a streaming reader."""
     schema = T.StructType(list(presets.RAW_TEXT_SCHEMA.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
-    df = (spark.read.schema(schema).options(**CSV_OPTIONS)
+    df = (reader.schema(schema).options(**CSV_OPTIONS)
           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
           .csv(path))
-    return _nulls_for_empty(_require_every_field(df)).withColumn("file_name", F.input_file_name())
+    return _nulls_for_empty(_require_every_field(df))
 
 
 def valid_records(landed: DataFrame) -> DataFrame:
@@ -67,20 +72,38 @@ def valid_records(landed: DataFrame) -> DataFrame:
     return landed.filter(ok).withColumn("price", price_from_text(F.col("price"))).select(*presets.RAW_COLUMNS)
 
 
-def rejected_records(landed: DataFrame) -> DataFrame:
-    """Landed records the strict rules reject: file, line text and reason.
+def record_lines(reader, path: str) -> DataFrame:
+    """``file_name`` and ``line`` of every record, the text as it stands in the file.
+
+    The CSV reader takes each line as one field (no quotes, a separator that
+    text does not hold), so it still drops each file's header. A line that does hold
+    the separator comes whole from the corrupt-record column.
+    """
+    df = (reader.schema(f"line STRING, {CORRUPT} STRING")
+          .options(**CSV_OPTIONS | {"sep": "\u0001", "quote": ""})
+          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT).csv(path))
+    return df.select(F.input_file_name().alias("file_name"), F.coalesce(F.col(CORRUPT), F.col("line")).alias("line"))
+
+
+def blank_lines(reader, path: str) -> DataFrame:
+    """``file_name`` and ``line`` of the lines of nothing but spaces and control characters.
 
-    A wrong field count keeps the raw line; for a bad price the record's
-    fields are re-serialised as CSV, since the reader no longer has the line.
+    They are records of one field, but Spark's CSV reader skips them. A file's
+    header is its first line that is not blank.
     """
-    bad_count = F.col(CORRUPT).isNotNull()
-    bad_price = ~bad_count & ~price_text_ok(F.col("price"))
-    rebuilt = F.to_csv(F.struct(*[F.col(c) for c in presets.RAW_COLUMNS]), {"quoteAll": "true"})
-    return landed.filter(bad_count | bad_price).select(
-        "file_name",
-        F.when(bad_count, F.col(CORRUPT)).otherwise(rebuilt).alias("line"),
-        F.when(bad_count, F.lit("field_count")).otherwise(F.lit("price")).alias("reason"),
-    )
+    df = reader.option("recursiveFileLookup", "true").text(path)
+    return df.filter(F.col("value").rlike(r"\A[\x00-\x20]+\z")).select(
+        F.input_file_name().alias("file_name"), F.col("value").alias("line"))
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines of records that the strict rules reject, with the reason."""
+    return lines.withColumn("reason", rejection_reason(F.col("line"))).filter(F.col("reason").isNotNull())
+
+
+def rejected_records(spark: SparkSession, path: str) -> DataFrame:
+    """File, raw line and reason of every record under ``path`` that the strict rules reject."""
+    return rejected_lines(record_lines(spark.read, path).unionByName(blank_lines(spark.read, path)))
 
 
 def read_csv_strict(spark: SparkSession, path: str) -> DataFrame:
@@ -92,7 +115,10 @@ def read_csv_permissive(spark: SparkSession, path: str) -> DataFrame:
     """Every record: missing trailing fields are null, extra fields ignored, a bad price null."""
     df = (spark.read.schema(presets.RAW_TEXT_SCHEMA).options(**CSV_OPTIONS)
           .option("mode", "PERMISSIVE").csv(path))
-    df = _nulls_for_empty(df)
+    first, *others = presets.RAW_COLUMNS
+    blank = blank_lines(spark.read, path).select(
+        F.col("line").alias(first), *[F.lit(None).cast("string").alias(c) for c in others])
+    df = _nulls_for_empty(df.unionByName(blank))
     return df.withColumn("price", price_from_text(F.col("price"))).select(*presets.RAW_COLUMNS)
 
 
@@ -114,6 +140,12 @@ def line_price_text(line: Column) -> Column:
     return F.when(p != F.lit(""), p)
 
 
+def rejection_reason(line: Column) -> Column:
+    """Why the strict rules reject a record's line: 'field_count', 'price', or null for a valid one."""
+    return (F.when(field_count(line) != F.lit(len(presets.RAW_COLUMNS)), F.lit("field_count"))
+            .when(~price_text_ok(line_price_text(line)), F.lit("price")))
+
+
 def classify_lines(lines: DataFrame, order_col: str = "line_no", file_col: str = "file_name",
                    line_col: str = "line") -> DataFrame:
     """Raw lines with ``kind``: 'header', 'empty', 'record' or 'rejected', and ``reason``.
@@ -124,9 +156,7 @@ def classify_lines(lines: DataFrame, order_col: str = "line_no", file_col: str =
     firsts = lines.groupBy(file_col).agg(F.min(order_col).alias("__first"))
     df = lines.join(firsts, file_col, "left")
     line = F.col(line_col)
-    n = field_count(line)
-    reason = (F.when(n != F.lit(len(presets.RAW_COLUMNS)), F.lit("field_count"))
-              .when(~price_text_ok(line_price_text(line)), F.lit("price")))
+    reason = rejection_reason(line)
     kind = (F.when(F.col(order_col) == F.col("__first"), F.lit("header"))
             .when(line == F.lit(""), F.lit("empty"))
             .when(reason.isNotNull(), F.lit("rejected"))

@@ -1,13 +1,12 @@
 """Parquet tables and CSV reports.
 
-Writers refuse an existing path by default: a job writes each output into a
-new folder, so re-running it gives a new, equal table and never deletes an
-earlier one. Pass ``mode="overwrite"`` to replace a table on purpose.
+Writers refuse an existing path: a job writes each output into a new folder, so
+re-running it gives a new, equal table and never deletes an earlier one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -41,20 +40,27 @@ def cluster_by_keys(df: DataFrame, keys=("year", "property_type"), n: int | None
     return df.hint("rebalance", *keys)
 
 
-def write_partitioned(df: DataFrame, path: str, keys=("year", "property_type"), mode: str = "errorifexists") -> None:
-    """Write a folder-partitioned Parquet table."""
-    cluster_by_keys(df, keys).write.mode(mode).partitionBy(*keys).parquet(path)
+def write_partitioned(df: DataFrame, path: str, keys=("year", "property_type")) -> int:
+    """Write a folder-partitioned Parquet table and return the number of rows written.
+
+    The tasks that write the rows count them; Spark takes each such task's count
+    once, even when a task or an earlier shuffle is run again.
+    """
+    sent = Observation()
+    rows = cluster_by_keys(df, keys).observe(sent, F.count(F.lit(1)).alias("rows"))
+    rows.write.mode("errorifexists").partitionBy(*keys).parquet(path)
+    return sent.get.get("rows", 0)
 
 
-def write_features(df: DataFrame, path: str, partition_by=("year",), mode: str = "errorifexists") -> None:
+def write_features(df: DataFrame, path: str, partition_by=("year",)) -> None:
     """Write a feature table, partitioned by year so time splits prune folders."""
-    w = cluster_by_keys(df, partition_by).write.mode(mode)
+    w = cluster_by_keys(df, partition_by).write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
-def export_report(df: DataFrame, path: str, mode: str = "errorifexists", order_by=None) -> None:
+def export_report(df: DataFrame, path: str, order_by=None) -> None:
     """Write a bounded report or extract as one CSV file with a header.
 
     The rows are gathered by a shuffle into one partition, so the work before
@@ -65,7 +71,7 @@ def export_report(df: DataFrame, path: str, mode: str = "errorifexists", order_b
     one = df.repartition(1)
     if order_by:
         one = one.sortWithinPartitions(*order_by)
-    (one.write.mode(mode).option("header", "true").option("quote", '"').option("escape", '"').csv(path))
+    (one.write.mode("errorifexists").option("header", "true").option("quote", '"').option("escape", '"').csv(path))
 
 
 def vector_text(col: str) -> F.Column:

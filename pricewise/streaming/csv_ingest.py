@@ -1,8 +1,8 @@
 """Ingest CSV files as they land in a folder, with the strict landing rules.
 
 Two streaming queries read the folder: one appends the clean rows to the
-table partitioned by year and property type, the other appends rejected
-records to a quarantine. Both write through Spark's file sink, whose
+table partitioned by year and property type, the other appends the raw
+lines of rejected records to a quarantine. Both write through Spark's file sink, whose
 checkpoint and metadata log make every file's rows appear exactly once, so a
 stop and restart at any point neither loses nor repeats a file; a file
 already processed is never read again.
@@ -10,26 +10,14 @@ already processed is never read again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pricewise import presets
 from pricewise.operators.clean import clean_transfers
+from pricewise.plans.ingest import with_empty_type
 from pricewise.sources import csv_files as CSV
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    schema = T.StructType(list(presets.RAW_TEXT_SCHEMA.fields) + [T.StructField(CSV.CORRUPT, T.StringType(), True)])
-    reader = (spark.readStream.schema(schema).options(**CSV.CSV_OPTIONS)
-              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CSV.CORRUPT))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.csv(landing_dir)
-    return CSV._nulls_for_empty(CSV._require_every_field(df)).withColumn("file_name", F.input_file_name())
-
-
 def start_csv_ingest(spark: SparkSession, landing_dir: str, table_path: str, quarantine_path: str,
                      checkpoint_dir: str, available_now: bool = False, processing_time: str = "1 minute",
                      max_files_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
@@ -38,9 +26,13 @@ def start_csv_ingest(spark: SparkSession, landing_dir: str, table_path: str, qua
     ``max_files_per_trigger`` bounds the files of one micro-batch, so a burst
     of landed files is taken in several batches rather than one.
     """
-    landed = landed_stream(spark, landing_dir, max_files_per_trigger)
-    clean = clean_transfers(CSV.valid_records(landed))
-    rejected = CSV.rejected_records(landed)
+    def reader():
+        files = spark.readStream
+        return files.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else files
+
+    clean = with_empty_type(clean_transfers(CSV.valid_records(CSV.landed_fields(reader(), landing_dir))))
+    rejected = CSV.rejected_lines(
+        CSV.record_lines(reader(), landing_dir).unionByName(CSV.blank_lines(reader(), landing_dir)))
 
     def sink(df, path, name, partition=()):
         w = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation",

@@ -89,6 +89,38 @@ def test_landing_rules_match_python_on_raw_lines(spark, sf001, scratch_dir):
     assert len(strict) + len(rejected) == len(permissive)
 
 
+def test_blank_lines_raw_lines_and_empty_types_survive_landing(spark, scratch_dir):
+    from pricewise.plans.ingest import read_back
+    from pricewise.streaming.csv_ingest import run_available
+
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    tail = '"AB1 2CD","{}","N","F","1","","A ROAD","","TOWN","DISTRICT","COUNTY","A","A"'
+    # Made-up records: good, all-space type, no type, badly written prices, a line of spaces, a short one.
+    good = '"{1}","100","2021-05-01 00:00",' + tail.format("D")
+    spaces = '"{2}","100","2021-05-01 00:00",' + tail.format("  ")
+    none = '"{3}","100","2021-05-01 00:00",' + tail.format("")
+    signed = '"{4}",+7,"2021-05-01 00:00",' + tail.format("D")
+    pounds = '"{5}","\u00a3250000","2021-05-01 00:00",' + tail.format("D")
+    records = [good, spaces, none, signed, pounds, "   ", "short,1"]
+    with open(os.path.join(landing, "a.csv"), "w", encoding="utf-8") as f:
+        f.write("\n".join([",".join(presets.RAW_COLUMNS), *records[:5], "", *records[5:]]) + "\n")
+    types = {"{1}": "D", "{2}": "", "{3}": None}
+    rejected = {(signed, "price"), (pounds, "price"), ("   ", "field_count"), ("short,1", "field_count")}
+
+    strict = ingest_strict(spark, landing, f"{scratch_dir}/strict", f"{scratch_dir}/rejected")
+    assert {r.transaction_id: r.property_type for r in strict.collect()} == types
+    run_available(spark, landing, f"{scratch_dir}/stream", f"{scratch_dir}/stream_rejected", f"{scratch_dir}/progress")
+    assert {r.transaction_id: r.property_type for r in read_back(spark, f"{scratch_dir}/stream").collect()} == types
+    for folder in ("rejected", "stream_rejected"):
+        rows = spark.read.parquet(f"{scratch_dir}/{folder}").collect()
+        assert len(rows) == 4 and {(r.line, r.reason) for r in rows} == rejected
+        assert all(r.file_name.endswith("a.csv") for r in rows)
+    landed, loaded = ingest_permissive(spark, landing, f"{scratch_dir}/permissive")
+    assert loaded == len(records)
+    assert {r.transaction_id for r in landed.collect()} == {"{1}", "{2}", "{3}", "{4}", "{5}", "   ", "short"}
+
+
 def python_dedupe(rows):
     groups = {}
     for r in rows:
