@@ -250,3 +250,18 @@ def test_streams_with_new_checkpoints_and_batch_merges_add_up(spark, scratch_dir
     _one_sale(spark, 900, 1, 5, "{9}").coalesce(1).write.mode("append").parquet(feed)
     run("b")
     assert _prices(spark, root) == {"{1}": 100, "{2}": 200, "{3}": 300, "{4}": 400, "{9}": 900}
+
+
+def test_history_gives_the_sales_of_any_month(spark, odd):
+    current = R.dedupe_transfers(spark.read.parquet(f"{odd}/transfers.parquet"))
+    feed = spark.read.parquet(f"{odd}/transfer_updates.parquet")
+    history = R.sales_history(current, feed).persist()
+    months = [r[0] for r in feed.select("published_at").distinct().orderBy("published_at").collect()]
+    totals = {r.published_at: r.total_rows for r in R.version_counts(history).collect()}
+    assert totals[None] == current.count() and len(totals) == len(months) + 1
+    for month in (months[len(months) // 2], months[-1]):
+        merged = R.apply_record_changes(current, feed.filter(F.col("published_at") <= F.lit(month)))
+        expected = sorted(r.transaction_id for r in merged.collect())
+        assert sorted(r.transaction_id for r in R.sales_at(history, month).collect()) == expected
+        assert totals[month] == len(expected)
+    history.unpersist()
