@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -169,41 +169,67 @@ def features_basic(raw: DataFrame) -> FeatureSet:
     return FeatureSet(out, model, presets.BASIC_NUMERIC, presets.BASIC_CATEGORIES, cached=(df,))
 
 
-def out_of_fold_stats(df: DataFrame, keys, prefix_name: str, folds_col: str = "fold", value: str = "price",
-                      with_std: bool = True) -> DataFrame:
-    """Per (key, fold): mean, count and deviation of ``value`` over the other folds' rows.
+#: The groups whose price statistics become features, by feature prefix. The last two only fill gaps.
+STATISTIC_KEYS = {
+    "area_": ("postcode_area",), "district_": ("district",), "property_year_": ("property_type", "year"),
+    "type_": ("property_type",), "all_": (),
+}
+_ALL_KEYS = ("postcode_area", "district", "property_type", "year")
+#: The fold of rows that no statistic was computed from.
+NO_FOLD = -1
 
-    One aggregation by (key, fold) of count, sum and sum of squares; the
-    per-key totals minus the fold's own give statistics that never include
-    the row's own label.
+
+def price_statistics(train: DataFrame, folds: int) -> DataFrame:
+    """Price statistics of every group in ``STATISTIC_KEYS``, to be saved with a model.
+
+    One aggregate over grouping sets gives counts, sums and squares by group and
+    ``fold``; the rest works on that small table. Rows of fold f hold the statistics of the
+    other folds, for training rows of fold f, and rows of ``NO_FOLD`` those of all
+    folds. Counts of the former are scaled up, so both kinds compare.
+    """
+    columns = [*_ALL_KEYS, "fold"]
+    price = F.col("price").cast("double")
+    parts = G.materialize(train.groupingSets([[*keys, "fold"] for keys in STATISTIC_KEYS.values()], *columns).agg(
+        F.grouping_id().alias("__id"), F.count(price).alias("n"), F.sum(price).alias("s"),
+        F.sum(price * price).alias("q")))
+    # grouping_id() has a bit for each column, the last one lowest, that is set where the column is not grouped.
+    ids = {sum(1 << i for i, c in enumerate(reversed(columns)) if c not in (*keys, "fold")): prefix_name
+           for prefix_name, keys in STATISTIC_KEYS.items()}
+    named = F.create_map(*[F.lit(x) for pair in ids.items() for x in pair])[F.col("__id").cast("int")]
+    parts = parts.withColumn("grouping", named)
+    group = Window.partitionBy("grouping", *_ALL_KEYS)
+    others = parts.select("grouping", *columns, *[(F.sum(c).over(group) - F.col(c)).alias(c) for c in ("n", "s", "q")],
+                          F.lit(folds / (folds - 1)).alias("scale"))
+    whole = parts.groupBy("grouping", *_ALL_KEYS).agg(*[F.sum(c).alias(c) for c in ("n", "s", "q")]).withColumns(
+        {"fold": F.lit(NO_FOLD), "scale": F.lit(1.0)})
+    n, s, q = F.col("n"), F.col("s"), F.col("q")
+    return others.unionByName(whole).filter(n > 0).select(
+        "grouping", *columns, (s / n).alias("avg_price"), (n * F.col("scale")).alias("transaction_count"),
+        F.when(n > 1, F.sqrt(F.greatest(F.lit(0.0), (q - s * s / n) / (n - 1)))).alias("price_stddev"))
+
+
+def with_price_statistics(df: DataFrame, statistics: DataFrame) -> DataFrame:
+    """Attach saved price statistics to sales that have a ``fold``.
+
+    A type and year without training rows takes the type's mean, then the mean of
+    all; any other missing statistic is 0. ``statistics`` is a written or checkpointed table.
     """
-    v = F.col(value).cast("double")
-    per = df.groupBy(*keys, folds_col).agg(
-        F.count(F.lit(1)).alias("__n"), F.count(v).alias("__nv"), F.sum(v).alias("__s"),
-        F.sum(v * v).alias("__q"))
-    tot_w = per.groupBy(*keys).agg(*[F.sum(c).alias(f"{c}_t") for c in ("__n", "__nv", "__s", "__q")])
-    both = per.join(tot_w, list(keys), "inner")
-    n = F.col("__n_t") - F.col("__n")
-    nv = F.col("__nv_t") - F.col("__nv")
-    s = F.col("__s_t") - F.col("__s")
-    q = F.col("__q_t") - F.col("__q")
-    mean = F.try_divide(s, nv)
-    cols = [*keys, folds_col, mean.alias(f"{prefix_name}avg_price"), n.alias(f"{prefix_name}transaction_count")]
-    if with_std:
-        var = F.when(nv > 1, F.greatest(F.lit(0.0), (q - s * s / nv) / (nv - 1)))
-        cols.append(F.sqrt(var).alias(f"{prefix_name}price_stddev"))
-    return both.select(*cols)
-
-
-def features_safe(clean_df: DataFrame, folds: int = 5, fold_salt: str = "47:") -> FeatureSet:
-    """Leak-free layout: no label ratios, everything fitted on training rows only.
+    small = statistics.count() <= presets.MAX_BROADCAST_ROWS
+    values = ("avg_price", "transaction_count", "price_stddev")
+    for name, keys in STATISTIC_KEYS.items():
+        side = statistics.filter(F.col("grouping") == F.lit(name)).select(
+            *keys, "fold", *[F.col(v).alias(name + v) for v in values])
+        df = df.join(F.broadcast(side) if small else side, [*keys, "fold"], "left")
+    df = df.withColumn("property_year_avg_price", F.coalesce("property_year_avg_price", "type_avg_price", "all_avg_price"))
+    return df.fillna({c: 0 for c in presets.GROUP_SLOTS})
+
+
+def leak_free_columns(clean_df: DataFrame, folds: int = 5, fold_salt: str = "47:") -> tuple[DataFrame, DataFrame]:
+    """The columns behind the leak-free layout, and the price statistics they came from.
 
     Rows are valid sales with a date, split by time and, for history, by the
-    keyed 80/20 hash. Group statistics come from training rows: a training
-    row sees statistics of the other folds only (out-of-fold), every other row
-    sees all training rows. The (type, year) mean of a year with no training
-    rows falls back to the type's mean, then to the overall mean. Indexers and
-    scaler are fitted on training rows and applied to every row.
+    keyed 80/20 hash. Statistics come from training rows: a training row sees those of the
+    other folds only, fallbacks included, every other row those of all.
     """
     df = with_calendar_and_location(C.filter_valid_prices(clean_df).filter(F.col("date_of_transfer").isNotNull()))
     df = S.time_split(df)
@@ -212,34 +238,28 @@ def features_safe(clean_df: DataFrame, folds: int = 5, fold_salt: str = "47:") -
         F.when(keyed_bucket("transaction_id", presets.SPLIT_SALT) < F.lit(8000), F.lit("train"))
         .otherwise(F.lit("validation"))).otherwise(F.col("split")))
     df = df.withColumn("fold", F.when(F.col("split") == F.lit("train"),
-                                      keyed_bucket("transaction_id", fold_salt, folds)).otherwise(F.lit(-1)))
-    train = df.filter(F.col("split") == F.lit("train"))
-
-    def attach(frame, keys, pre, with_std=True, count=True):
-        oof = G.materialize(out_of_fold_stats(train, keys, pre, with_std=with_std))
-        full = G.materialize(G.group_stats(train, keys, prefix_name=pre,
-                                           stats=("avg", "count", "stddev") if with_std else ("avg", "count")
-                                           ).withColumn("fold", F.lit(-1)))
-        stats = oof.unionByName(full)
-        if not count:
-            stats = stats.drop(f"{pre}transaction_count")
-        side, _ = G.bounded_broadcast(stats)
-        return frame.join(side, list(keys) + ["fold"], "left")
-
-    out = attach(df, ["postcode_area"], "area_")
-    out = attach(out, ["district"], "district_", with_std=False)
-    ty = attach(out, ["property_type", "year"], "property_year_", with_std=False, count=False)
-    by_type = G.materialize(G.group_stats(train, ["property_type"], prefix_name="__type_", stats=("avg",)))
-    overall = train.select(F.avg("price")).scalar()
-    t_side, _ = G.bounded_broadcast(by_type)
-    out = ty.join(t_side, ["property_type"], "left").withColumn(
-        "property_year_avg_price",
-        F.coalesce(F.col("property_year_avg_price"), F.col("__type_avg_price"), overall)).drop("__type_avg_price")
-    out = _narrow(C.fill_unknown(out.fillna({c: 0 for c in presets.GROUP_SLOTS})), presets.SAFE_NUMERIC,
-                  presets.SAFE_CATEGORIES, extra=("split",)).persist(StorageLevel.MEMORY_AND_DISK)
+                                      keyed_bucket("transaction_id", fold_salt, folds)).otherwise(F.lit(NO_FOLD)))
+    statistics = G.materialize(price_statistics(df.filter(F.col("split") == F.lit("train")), folds))
+    return with_price_statistics(df, statistics), statistics
+
+
+def features_safe(clean_df: DataFrame) -> FeatureSet:
+    """Leak-free layout: no label ratios, everything fitted on training rows only and applied to every row."""
+    df, statistics = leak_free_columns(clean_df)
+    out = _narrow(C.fill_unknown(df), presets.SAFE_NUMERIC, presets.SAFE_CATEGORIES, extra=("split",)).persist(
+        StorageLevel.MEMORY_AND_DISK)
     pipe = feature_pipeline(presets.SAFE_NUMERIC, presets.SAFE_CATEGORIES, invalid="skip")
     model = pipe.fit(out.filter(F.col("split") == F.lit("train")))
     table = model.transform(out).select(
         "transaction_id", F.col("price").alias("label"), "features", "year", "split", "property_type",
         "postcode_area")
-    return FeatureSet(table, model, presets.SAFE_NUMERIC, presets.SAFE_CATEGORIES, cached=(out,))
+    return FeatureSet(table, model, presets.SAFE_NUMERIC, presets.SAFE_CATEGORIES, statistics, cached=(out,))
+
+
+def encode_new_sales(clean_df: DataFrame, statistics: DataFrame, encoding: PipelineModel) -> DataFrame:
+    """Clean, dated sales that no fit has seen, with ``features`` from the saved statistics and encoding.
+
+    A sale's price is not read, and no sale affects another's features.
+    """
+    df = with_calendar_and_location(clean_df).withColumn("fold", F.lit(NO_FOLD))
+    return encoding.transform(C.fill_unknown(with_price_statistics(df, statistics)))

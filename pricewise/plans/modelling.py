@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import threading
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pricewise.operators import encoding as ENC
 from pricewise.operators import groups as G
 from pricewise.operators import evaluation as EV
 from pricewise.operators import training as TR
+from pricewise.operators.clean import clean_columns, date_columns
 from pricewise.plans.common import clean, load
 from pricewise.session import path_exists, run_folder, session_folder
 from pricewise.sources.models import load_model, save_model
@@ -52,6 +54,8 @@ def write_feature_set(spark: SparkSession, fs: ENC.FeatureSet, folder: str, part
     finally:
         fs.release()
     save_model(fs.model, f"{folder}/pipeline")
+    if fs.group_stats is not None:
+        fs.group_stats.write.parquet(f"{folder}/statistics")
     fs.slots(spark).coalesce(1).write.parquet(f"{folder}/slots")
 
 
@@ -314,6 +318,38 @@ def safe_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("model", "layout", "validation_rmse", "test_rmse", "test_r2", "test_mae")
 
 
+def save_price_model(spark: SparkSession, data_dir: str) -> str:
+    """Save the leak-free forest with the encoding and price statistics it needs, in one new folder."""
+    features = _feature_folder(spark, data_dir, "safe")
+    folder = run_folder(spark, "price_model")
+    save_model(ensure_model(spark, data_dir, "Random Forest", "safe"), f"{folder}/forest")
+    save_model(PipelineModel.load(f"{features}/pipeline"), f"{folder}/encoding")
+    spark.read.parquet(f"{features}/statistics").write.parquet(f"{folder}/statistics")
+    return folder
+
+
+def score_sales(spark: SparkSession, model_folder: str, sales: DataFrame) -> DataFrame:
+    """Add ``prediction`` to clean, dated sales, from what :func:`save_price_model` saved and nothing else."""
+    encoded = ENC.encode_new_sales(sales, spark.read.parquet(f"{model_folder}/statistics"),
+                                   PipelineModel.load(f"{model_folder}/encoding"))
+    return load_model(f"{model_folder}/forest", "forest").transform(encoded).select(*sales.columns, "prediction")
+
+
+def new_sales(feed: DataFrame) -> DataFrame:
+    """Sales that a change feed registers: neither changes nor deletions, repeats once, clean and dated."""
+    added = ~F.coalesce(F.col("record_status").isin("C", "D"), F.lit(False))
+    return date_columns(clean_columns(feed.filter(added).distinct())).filter(F.col("date_of_transfer").isNotNull())
+
+
+def score_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price the feed's new sales with the saved model, without a refit, and write the predictions."""
+    folder = save_price_model(spark, data_dir)
+    scored = score_sales(spark, folder, new_sales(load(spark, data_dir, "transfer_updates")))
+    path = f"{run_folder(spark, 'new_sales')}/predictions"
+    scored.select("line_no", "transaction_id", "published_at", "price", "prediction").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def features_extract(spark: SparkSession, data_dir: str, n: int = 1_000) -> DataFrame:
     """First rows of the full feature table by id, label and features, written as one CSV."""
     t = build_features_full(spark, data_dir).select("transaction_id", "label", "features")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -112,6 +113,34 @@ def test_safe_features_ignore_test_labels(spark, sf0001):
         assert np.allclose(fa[k], fb[k], rtol=1e-12, atol=1e-12), k
 
 
+def test_own_price_leaves_a_training_rows_statistics_unchanged(spark, sf0001):
+    base = clean(spark, sf0001)
+    rows, _ = ENC.leak_free_columns(base)
+    seen = {r.transaction_id: r for r in rows.filter("split = 'train'").collect()}
+    once = {k for k, n in Counter(r.transaction_id for r in base.select("transaction_id").collect()).items() if n == 1}
+    one = min(k for k in seen if k in once)
+    changed = base.withColumn("price", F.when(F.col("transaction_id") == one, F.col("price") + 1000)
+                              .otherwise(F.col("price")))
+    again = ENC.leak_free_columns(changed)[0].filter(F.col("transaction_id") == one).first()
+    assert again.price == seen[one].price + 1000
+    for slot in presets.GROUP_SLOTS:
+        assert math.isclose(again[slot], seen[one][slot], rel_tol=1e-9, abs_tol=1e-6), slot
+
+
+def test_new_sales_are_priced_alike_alone_and_together(spark, sf0001):
+    folder = M.save_price_model(spark, sf0001)
+    sales = M.new_sales(spark.read.parquet(f"{sf0001}/transfer_updates.parquet"))
+    together = {r.line_no: r.prediction for r in M.score_sales(spark, folder, sales).collect()}
+    assert len(together) == sales.count() > 0
+    month = sales.agg(F.max("published_at")).first()[0]
+    # Prices, places and categories that the fit has not seen still get a prediction.
+    alone = sales.filter(F.col("published_at") == F.lit(month))
+    priced = M.score_sales(spark, folder, alone.withColumn("price", F.lit(None).cast("int"))).collect()
+    assert priced and all(r.prediction == together[r.line_no] for r in priced)
+    odd = alone.withColumns({c: F.lit(v) for c, v in (("postcode", None), ("district", "?"), ("property_type", "?"))})
+    assert M.score_sales(spark, folder, odd).filter("prediction > 0").count() == len(priced)
+
+
 @pytest.fixture(scope="module")
 def fitted(spark, sf001):
     feats = M.feature_table(spark, sf001)
