@@ -3,72 +3,88 @@
 Texts are cut into sentences, and every run of several consecutive sentences
 is hashed: from each sentence on, the shortest run with enough words. Runs are
 joined over all documents. The first occurrence, by document and place, stays;
-the sentences of every other one go.
+the sentences of every other one go. Long sentences are cut further at words
+that only their neighbours decide, so a passage is also found where it was
+pasted into the middle of another sentence.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewise.llm.shingles import Shingler
 from pricewise.llm.skew import join_groups
 from pricewise.session import checkpoint_root
 
-#: A sentence ends after a line feed, or after white space behind a full stop, question or exclamation mark.
-SENTENCE = r"[^\n]*?(?:[.!?][ \t]+|\n)|[^\n]+$"
 #: The fewest sentences and words of a run that counts as a passage.
 SENTENCES, WORDS = 2, 25
+#: A long sentence is cut before a word whose hash is the least among so many words on either side,
+#: unless a sentence begins within the second number of words.
+LEAST_OF, CLEAR_OF = 4, 6
+
+
+def sentence_starts(data: bytes, start: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The numbers of the words that begin a sentence or a part of a long one, and the number of words.
+
+    A sentence ends at a line feed, or at white space behind a full stop, question or exclamation mark.
+    """
+    n, letters = len(start), np.frombuffer(data, dtype=np.uint8)
+    lines = np.concatenate(([0], np.cumsum(letters == ord("\n"))))
+    begins = np.ones(n + 1, dtype=bool)
+    begins[1:n] = np.isin(letters[end[:-1] - 1], list(b".!?")) | (lines[start[1:]] > lines[end[:-1]])
+    most = np.iinfo(np.uint64).max
+    around = np.lib.stride_tricks.sliding_window_view(np.pad(hashes, LEAST_OF, constant_values=most), 2 * LEAST_OF + 1)
+    least = (hashes < around[:, :LEAST_OF].min(1)) & (hashes <= around[:, LEAST_OF:].min(1))
+    seen = np.concatenate(([0], np.cumsum(begins)))
+    place = np.arange(n)
+    near = seen[np.minimum(place + CLEAR_OF, n) + 1] > seen[np.maximum(place - CLEAR_OF, 0)]
+    begins[:n] |= least & ~near
+    return np.flatnonzero(begins)
 
 
 def runs(text: Column, sentences: int = SENTENCES, words: int = WORDS) -> Column:
-    """The runs of ``text`` as arrays of hashes and of first and last sentence. Null and short texts have none."""
+    """The runs of ``text`` as arrays of hashes and of the bytes where they start and end. Null and short texts have none."""
 
     @F.pandas_udf("keys array<bigint>, first array<int>, last array<int>")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        from xxhash import xxh3_64_digest, xxh64_intdigest
-
-        cut = re.compile(SENTENCE).findall
+        shingle = Shingler(1)
         for texts in batches:
             rows = []
             for text in texts:
-                parts = [s.split() for s in cut(text)] if text else []
-                # Lines without words belong to no run, so spacing does not hide a copy.
-                at = [i for i, part in enumerate(parts) if part]
-                sizes = [len(parts[i]) for i in at]
-                digests = [xxh3_64_digest(" ".join(parts[i])) for i in at]
-                keys, first, last, end, held = [], [], [], 0, 0
-                for start in range(len(at)):
-                    while end < len(at) and (held < words or end - start < sentences):
-                        held += sizes[end]
-                        end += 1
-                    if held < words or end - start < sentences:
-                        break
-                    keys.append(xxh64_intdigest(b"".join(digests[start:end])) - (1 << 63))
-                    first.append(at[start])
-                    last.append(at[end - 1])
-                    held -= sizes[start]
-                rows.append((keys, first, last))
+                data = (text or "").encode("utf-8", "surrogatepass")
+                start, end, hashes = shingle.words(data)
+                if len(start) < words:
+                    rows.append(([], [], []))
+                    continue
+                at = sentence_starts(data, start, end, hashes)
+                stop = np.maximum(np.searchsorted(at, at + words), np.arange(len(at)) + sentences)
+                whole = stop < len(at)
+                first, after = at[whole], at[stop[whole]]
+                keys = shingle.spans(hashes, first, after).view(np.int64)
+                rows.append((keys, start[first].astype(np.int32), np.append(start, len(data))[after].astype(np.int32)))
             yield pd.DataFrame(rows, columns=["keys", "first", "last"])
 
     return found(text)
 
 
 def without(text: Column, spans: Column) -> Column:
-    """``text`` without the sentences of ``spans``, an array of structs of first and last sentence."""
+    """``text`` without ``spans``, an array of structs of the bytes where they start and end."""
 
     @F.pandas_udf("string")
     def cleaned(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.Series:
-        cut = re.compile(SENTENCE).findall
-
         def one(text, first, last):
             if text is None or first is None:
                 return text
-            gone = {i for a, b in zip(first, last) for i in range(a, b + 1)}
-            return "".join(s for i, s in enumerate(cut(text)) if i not in gone)
+            data, left, place = text.encode("utf-8", "surrogatepass"), [], 0
+            for a, b in sorted(zip(first, last)):
+                left.append(data[place:a])
+                place = min(max(place, b), len(data))
+            return b"".join([*left, data[place:]]).decode("utf-8", "ignore")
 
         return pd.Series([one(*row) for row in zip(texts, firsts, lasts)], dtype="object")
 

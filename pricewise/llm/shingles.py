@@ -34,18 +34,23 @@ class Shingler:
         factors[0] = back[0] = 1
         self.power, self.inverse = np.multiply.accumulate(factors), np.multiply.accumulate(back)
 
-    def words(self, text: str) -> np.ndarray:
-        """One hash for each word: a polynomial over its bytes, from running sums over the text."""
-        data = np.frombuffer(text.encode("utf-8", "surrogatepass").lower(), dtype=np.uint8)
+    def words(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each word of UTF-8 text starts and ends, and its hash: a polynomial over its bytes, from running sums."""
+        data = np.frombuffer(text, dtype=np.uint8)
         if len(data) > len(self.power):
             self._extend(2 * len(data))
         edges = np.flatnonzero(np.diff(np.concatenate(([False], ~_SPACE[data], [False]))))
         start, end = edges[::2], edges[1::2]
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_LETTERS[data] * self.power[: len(data)], dtype=np.uint64)))
+        return start, end, scramble((sums[end] - sums[start]) * self.inverse[start] + (end - start).astype(np.uint64))
+
+    def spans(self, words: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """One hash for each span of ``words``, from its first word to the one before ``end``."""
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * self.power[: len(words)], dtype=np.uint64)))
         return scramble((sums[end] - sums[start]) * self.inverse[start] + (end - start).astype(np.uint64))
 
     def __call__(self, text: str | None) -> np.ndarray:
-        words = self.words(text) if text else np.zeros(0, np.uint64)
+        words = self.words(text.encode("utf-8", "surrogatepass").lower())[2] if text else np.zeros(0, np.uint64)
         if not len(words):
             return words
         if len(words) < self.width:

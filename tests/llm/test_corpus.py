@@ -138,6 +138,19 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert {r.doc_id for r in left.collect()} == rows.keys() - {104}
 
 
+def test_a_passage_pasted_into_the_middle_of_sentences_is_found(spark):
+    rng = random.Random(8)
+    words = lambda n: " ".join(made_up(rng, n))
+    passage = words(60)
+    rows = {i: f"{words(5 + i)} {passage} {words(30 - i)}. {words(40)}." for i in range(12)}
+    got = {r.doc_id: r.text for r in repeated_passages.remove_repeats(table(spark, rows.items())).collect()}
+    assert got[0] == rows[0]
+    for i in range(1, 12):
+        begin, end = rows[i].split(passage)
+        assert got[i].startswith(begin) and got[i].endswith(end)
+        assert len(got[i].split()) <= len(rows[i].split()) - 25
+
+
 def naive_targets(sizes, weights, most):
     """Share by weight, cut at the limit and share the excess again until nothing is cut."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
