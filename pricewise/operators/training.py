@@ -44,6 +44,12 @@ def make_estimator(name: str, **overrides):
     return cls(featuresCol="features", labelCol="label", **{**EXECUTION.get(name, {}), **params, **overrides})
 
 
+def forest_with(num_trees: int, max_depth: int, min_instances_per_node: int, seed: int = 42) -> RandomForestRegressor:
+    """A forest with the settings of one row of the tuning report."""
+    return RandomForestRegressor(featuresCol="features", labelCol="label", seed=seed, numTrees=num_trees, maxDepth=max_depth,
+                                 minInstancesPerNode=min_instances_per_node, **presets.TREE_EXECUTION)
+
+
 def settings_text(params: dict) -> str:
     return ";".join(f"{k}={v}" for k, v in params.items())
 

@@ -1,7 +1,7 @@
 """Feature, training, tuning and scoring jobs over the sales file.
 
 Feature tables and fitted models are written under a folder of the running
-application, keyed by the data folder: jobs of one session that need the same
+application, keyed by the data folder and the state of its sales file: jobs of one session that need the same
 features or models read them back instead of rebuilding them. Every model is
 saved, and every fit is logged in the layout of ``model_fits``.
 """
@@ -24,7 +24,7 @@ from pricewise.operators import evaluation as EV
 from pricewise.operators import training as TR
 from pricewise.operators.clean import clean_columns, date_columns
 from pricewise.plans.common import clean, load
-from pricewise.session import path_exists, run_folder, session_folder
+from pricewise.session import built_once, folder_state, run_folder, session_folder
 from pricewise.sources.models import load_model, save_model
 from pricewise.sources.tables import export_report, vector_text, write_features
 
@@ -35,16 +35,15 @@ _BUILD_LOCK = threading.RLock()
 MODEL_KINDS = {"Linear Regression": "linear", "Decision Tree": "tree", "Random Forest": "forest", "GBT": "gbt"}
 
 
-def _key(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-
-
 def _slug(name: str) -> str:
     return name.lower().replace(" ", "_")
 
 
 def store(spark: SparkSession, data_dir: str) -> str:
-    return session_folder(spark, f"store-{_key(data_dir)}")
+    """Where features and models of the present sales of ``data_dir`` are kept; changed sales get a new folder."""
+    folder = data_dir.rstrip("/")
+    state = f"{folder}\n{folder_state(spark, f'{folder}/transfers.parquet')}"
+    return session_folder(spark, f"store-{hashlib.sha1(state.encode('utf-8')).hexdigest()[:12]}")
 
 
 def write_feature_set(spark: SparkSession, fs: ENC.FeatureSet, folder: str, partition_by=("year",)) -> None:
@@ -60,13 +59,7 @@ def write_feature_set(spark: SparkSession, fs: ENC.FeatureSet, folder: str, part
 
 
 def _feature_folder(spark: SparkSession, data_dir: str, layout: str) -> str:
-    with _BUILD_LOCK:
-        return _build_feature_folder(spark, data_dir, layout)
-
-
-def _build_feature_folder(spark: SparkSession, data_dir: str, layout: str) -> str:
-    folder = f"{store(spark, data_dir)}/features-{layout}"
-    if not path_exists(spark, f"{folder}/slots/_SUCCESS"):
+    def build(folder: str) -> None:
         if layout == "full":
             fs = ENC.features_full(clean(spark, data_dir))
         elif layout == "basic":
@@ -74,7 +67,9 @@ def _build_feature_folder(spark: SparkSession, data_dir: str, layout: str) -> st
         else:
             fs = ENC.features_safe(clean(spark, data_dir))
         write_feature_set(spark, fs, folder, ("year",))
-    return folder
+
+    with _BUILD_LOCK:
+        return built_once(spark, f"{store(spark, data_dir)}/features-{layout}", build)
 
 
 def feature_table(spark: SparkSession, data_dir: str, layout: str = "full") -> DataFrame:
@@ -155,17 +150,17 @@ def ensure_model(spark: SparkSession, data_dir: str, name: str, layout: str = "f
 
 
 def _ensure_model(spark: SparkSession, data_dir: str, name: str, layout: str):
-    path = model_path(spark, data_dir, name, layout)
     if name == "Tuned RF":
-        ensure_tuning(spark, data_dir)
-        return load_model(path, "cross_validated")
-    if not path_exists(spark, f"{path}/metadata/_SUCCESS"):
+        return load_model(f"{_tuning_folder(spark, data_dir)}/model", "cross_validated")
+
+    def build(folder: str) -> None:
         rows = layout_rows(feature_table(spark, data_dir, layout), layout, "train")
         fit = TR.fit_timed(name, TR.make_estimator(name), rows)
-        save_model(fit.model, path)
+        save_model(fit.model, folder)
         if layout == "full":
             TR.record_fit(spark, fit, fit_log_path(spark, data_dir))
-    return load_model(path, MODEL_KINDS[name])
+
+    return load_model(built_once(spark, model_path(spark, data_dir, name, layout), build), MODEL_KINDS[name])
 
 
 def tuning_sample(features: DataFrame) -> DataFrame:
@@ -174,22 +169,18 @@ def tuning_sample(features: DataFrame) -> DataFrame:
         keep_fraction(keyed_bucket("transaction_id", presets.TUNING_SAMPLE_SALT), presets.TUNING_FRACTION))
 
 
-def ensure_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tuning report; the search runs, and the winner is saved as 'Tuned RF', when missing."""
-    with _BUILD_LOCK:
-        return _ensure_tuning(spark, data_dir)
-
+def _tuning_folder(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the tuned forest and the report of its search, which runs when there is none."""
 
-def _ensure_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = model_path(spark, data_dir, "Tuned RF")
-    report = f"{path}-report"
-    if not path_exists(spark, f"{report}/_SUCCESS"):
+    def build(folder: str) -> None:
         result = TR.tune_forest(tuning_sample(feature_table(spark, data_dir)))
-        save_model(result.cv_model, path)
+        save_model(result.cv_model, f"{folder}/model")
+        TR.tuning_report(spark, result).coalesce(1).write.parquet(f"{folder}/report")
         TR.record_fit(spark, TR.Fit("Tuned RF", result.best_model, result.seconds, result.train_rows,
                                     result.settings), fit_log_path(spark, data_dir))
-        TR.tuning_report(spark, result).coalesce(1).write.parquet(report)
-    return spark.read.schema(TR.TUNING_SCHEMA).parquet(report)
+
+    with _BUILD_LOCK:
+        return built_once(spark, model_path(spark, data_dir, "Tuned RF"), build)
 
 
 def _predict_test(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -219,7 +210,24 @@ def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated forest grid on the tuning sample: one row per setting, the winner flagged."""
-    return ensure_tuning(spark, data_dir)
+    return spark.read.schema(TR.TUNING_SCHEMA).parquet(f"{_tuning_folder(spark, data_dir)}/report")
+
+
+def refit_tuned_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuned forest, fitted on its 10% sample, beside the same settings fitted on all training rows.
+
+    Both are scored on the test year; the refitted forest is saved.
+    """
+    best = tune_forest(spark, data_dir).filter("is_best").first()
+    settings = (best["num_trees"], best["max_depth"], best["min_instances_per_node"])
+    feats = feature_table(spark, data_dir)
+    fit = TR.fit_timed("Refitted RF", TR.forest_with(*settings), training_rows(feats))
+    save_model(fit.model, f"{run_folder(spark, 'refitted_forest')}/model")
+    metrics = _metrics_on({"sample": ensure_model(spark, data_dir, "Tuned RF"), "all": fit.model}, test_rows(feats))
+    fitted = spark.createDataFrame(
+        [("sample", *settings, tuning_sample(feats).count()), ("all", *settings, fit.train_rows)],
+        "fitted_on string, num_trees int, max_depth int, min_instances_per_node int, train_rows bigint")
+    return fitted.join(metrics.select(F.col("model").alias("fitted_on"), "rmse", "r2", "mae"), "fitted_on", "left")
 
 
 def training_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -127,8 +129,12 @@ def sample_rows_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("transaction_id", "bucket")
 
 
-def baseline_scored(clean_df: DataFrame) -> DataFrame:
-    """Two group-mean predictors fitted on history, applied to the later years.
+#: Group-mean predictors and the columns whose history mean each predicts.
+BASELINES = {"district_mean": ["district"], "type_county_mean": ["property_type", "county"]}
+
+
+def baseline_scored(clean_df: DataFrame, models: Sequence[str] = tuple(BASELINES)) -> DataFrame:
+    """Group-mean predictors fitted on history, applied to the later years.
 
     'district_mean' predicts the history mean of the row's district,
     'type_county_mean' that of its (type, county); with no match, or a null
@@ -142,17 +148,18 @@ def baseline_scored(clean_df: DataFrame) -> DataFrame:
     history = valid.filter(F.col("year") <= F.lit(presets.TRAIN_TO))
     later = valid.filter(F.col("year") >= F.lit(presets.TEST_YEAR)).withColumn(
         "split", S.split_label(F.col("year")))
-    overall = history.select(F.avg("label")).scalar()
-    by_district = G.materialize(history.groupBy("district").agg(F.avg("label").alias("__m")))
-    by_type_county = G.materialize(history.groupBy("property_type", "county").agg(F.avg("label").alias("__m")))
-    d_side, _ = G.bounded_broadcast(by_district)
-    t_side, _ = G.bounded_broadcast(by_type_county)
     cols = ["transaction_id", "split", "year", "property_type", "postcode_area", "label"]
-    a = later.join(d_side, "district", "left").select(
-        F.lit("district_mean").alias("model"), *cols, F.coalesce(F.col("__m"), overall).alias("prediction"))
-    b = later.join(t_side, ["property_type", "county"], "left").select(
-        F.lit("type_county_mean").alias("model"), *cols, F.coalesce(F.col("__m"), overall).alias("prediction"))
-    return a.unionByName(b)
+    scored = None
+    for model in models:
+        keys = BASELINES[model]
+        means = G.materialize(history.groupBy(*keys).agg(
+            F.avg("label").alias("__m"), F.sum("label").alias("__sum"), F.count(F.lit(1)).alias("__n")))
+        overall = means.select(F.try_divide(F.sum("__sum"), F.sum("__n"))).scalar()
+        side, _ = G.bounded_broadcast(means.select(*keys, "__m"))
+        part = later.join(side, keys, "left").select(
+            F.lit(model).alias("model"), *cols, F.coalesce(F.col("__m"), overall).alias("prediction"))
+        scored = part if scored is None else scored.unionByName(part)
+    return scored
 
 
 def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,8 +169,7 @@ def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_error_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which property types a district-mean model gets most wrong in the held-out year."""
-    s = baseline_predictions(spark, data_dir).filter(
-        (F.col("model") == F.lit("district_mean")) & (F.col("split") == F.lit("test")))
+    s = baseline_scored(clean(spark, data_dir), ["district_mean"]).filter(F.col("split") == F.lit("test"))
     err = F.abs(F.col("label") - F.col("prediction"))
     return s.groupBy("property_type").agg(
         F.count(F.lit(1)).alias("count"),

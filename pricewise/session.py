@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -74,6 +75,27 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
+def folder_state(spark: SparkSession, path: str) -> str:
+    """Name, size and time of change of the file ``path``, or of each entry directly under that folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    return "\n".join(sorted(f"{s.getPath().getName()} {s.getLen()} {s.getModificationTime()}" for s in found))
+
+
+def built_once(spark: SparkSession, path: str, build: Callable[[str], None]) -> str:
+    """The folder that ``build`` filled for ``path``, built when there is none yet.
+
+    Every attempt gets a new folder, and a note at ``path`` names the first
+    that was finished, so an attempt that fails half-way blocks no later one.
+    """
+    if not path_exists(spark, path):
+        folder = f"{path}-{uuid.uuid4().hex[:12]}"
+        build(folder)
+        write_text_file(spark, path, folder)
+    return read_text_file(spark, path)
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker or a report note) through Hadoop."""
     jvm = spark.sparkContext._jvm

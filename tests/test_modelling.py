@@ -19,6 +19,7 @@ from pricewise.operators import training as TR
 from pricewise.plans import modelling as M
 from pricewise.plans import transfers as TRF
 from pricewise.plans.common import clean
+from pricewise.session import built_once
 from pricewise.sources.models import load_model, save_model
 
 
@@ -189,3 +190,28 @@ def test_training_curve_sizes_rise(spark, sf001):
                                   estimator_name="Decision Tree")
     sizes = [r[1] for r in rows]
     assert sizes == sorted(sizes) and sizes[-1] == M.training_rows(feats).count()
+
+
+def test_refitted_forest_has_the_winning_settings_and_more_rows(spark, sf001):
+    best = M.tune_forest(spark, sf001).filter("is_best").first()
+    rows = {r.fitted_on: r for r in M.refit_tuned_forest(spark, sf001).collect()}
+    assert rows.keys() == {"sample", "all"}
+    for r in rows.values():
+        assert (r.num_trees, r.max_depth, r.min_instances_per_node) == tuple(best)[:3]
+        assert r.mae <= r.rmse
+    assert rows["all"].train_rows > rows["sample"].train_rows
+
+
+def test_a_build_that_fails_half_way_blocks_no_later_one(spark, scratch_dir):
+    path = f"{scratch_dir}/once"
+
+    def build(folder, fail=False):
+        spark.range(3).write.parquet(f"{folder}/table")
+        if fail:
+            raise OSError("made up for the test")
+
+    with pytest.raises(OSError):
+        built_once(spark, path, lambda folder: build(folder, fail=True))
+    folder = built_once(spark, path, build)
+    assert spark.read.parquet(f"{folder}/table").count() == 3
+    assert built_once(spark, path, build) == folder
