@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewise.llm import byte_pairs, mixing, near_duplicates, quality_rules, repeated_passages
+from pricewise.llm.row_keys import number_rows
 from pricewise.llm.words import tokenizer_file
 from pricewise.session import run_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality rules accept."""
+    """Documents that the quality rules accept, each with a row key by which the next stages tell them apart."""
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
-    return quality_rules.keep_good(docs, quality_rules.fit_rules(docs, labels))
+    return number_rows(quality_rules.keep_good(docs, quality_rules.fit_rules(docs, labels)))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.llm.components import components
+from pricewise.llm.row_keys import ROW_KEY, keyed
 from pricewise.llm.shingles import Shingler, scramble
 from pricewise.llm.skew import join_groups
 from pricewise.session import checkpoint_root
@@ -216,6 +217,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` that :func:`similar_documents` keeps, with their columns as they are."""
-    gone = similar_documents(docs, width, percent).filter(~F.col("kept")).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    """One row of each group of :func:`similar_documents`, the first in the table, with its columns as they are.
+
+    Every row counts as a document of its own, whether its id is repeated, null or neither.
+    """
+    rows = keyed(docs)
+    found = similar_documents(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), width, percent)
+    gone = found.filter(~F.col("kept")).select(F.col("doc_id").alias("_gone"))
+    return rows.join(gone, F.col(ROW_KEY) == F.col("_gone"), "left_anti").select(*docs.columns)

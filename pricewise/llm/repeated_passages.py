@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewise.llm.row_keys import ROW_KEY, keyed
 from pricewise.llm.shingles import Shingler
 from pricewise.llm.skew import join_groups
 from pricewise.session import checkpoint_root
@@ -122,8 +123,11 @@ def cut_repeats(docs: DataFrame, sentences: int = SENTENCES, words: int = WORDS)
 
     Rows of which nothing but white space is left go; texts that were blank
     before stay. A column n_chars is brought up to date where a text was cut.
+    Every row counts as a document of its own, whether its id is repeated,
+    null or neither; the first in the table keeps a passage.
     """
-    cut = remove_repeats(docs, sentences, words)
+    rows = keyed(docs).withColumnsRenamed({"doc_id": "_doc_id", ROW_KEY: "doc_id"})
+    cut = remove_repeats(rows, sentences, words).withColumnsRenamed({"doc_id": ROW_KEY, "_doc_id": "doc_id"})
     emptied = F.col("_spans").isNotNull() & ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     left = cut.filter(~emptied)
     if "n_chars" in docs.columns:

@@ -191,6 +191,26 @@ def test_mix_meets_its_targets_and_repeats(spark):
     assert rows.count() == sum(r.copies for r in drawn)
 
 
+def sentences(rng: random.Random, n: int) -> str:
+    return " ".join(" ".join(made_up(rng, 12)) + "." for _ in range(n))
+
+
+def test_one_row_stays_of_rows_with_the_same_id_and_text(spark):
+    rng = random.Random(11)
+    rows = [(i, sentences(rng, 8)) for i in range(30)]
+    docs = table(spark, rows + rows)
+    assert sorted((r.doc_id, r.text) for r in near_duplicates.keep_one_of_each(docs).collect()) == rows
+    assert sorted((r.doc_id, r.text) for r in repeated_passages.cut_repeats(docs).collect()) == rows
+
+
+def test_rows_without_an_id_are_compared_like_others(spark):
+    rng = random.Random(13)
+    texts = sorted(sentences(rng, 8) for _ in range(20))
+    docs = table(spark, [(None, t) for t in texts + texts])
+    assert sorted(r.text for r in near_duplicates.keep_one_of_each(docs).collect()) == texts
+    assert sorted(r.text for r in repeated_passages.cut_repeats(docs).collect()) == texts
+
+
 def test_operators_take_odd_and_empty_tables(spark, odd, sf001):
     odd_docs, labels = spark.read.parquet(f"{odd}/documents.parquet"), spark.read.parquet(f"{odd}/labels.parquet")
     for docs in (odd_docs.withColumn("node", F.lit(1)).withColumn("target", F.lit("x")), odd_docs.filter(F.lit(False))):
