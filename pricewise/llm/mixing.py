@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewise.llm.row_keys import ROW_KEY, keyed
 from pricewise.llm.words import WORD
 from pricewise.session import checkpoint_root
 
@@ -101,16 +102,16 @@ def _round_last(state: Column) -> Column:
     left, done = state["left"], state["done"]
     missed = F.coalesce(F.when(_taken(left), left["size"]).otherwise(0) - left["due"], F.lit(0.0))
     swaps = F.transform(F.filter(done, lambda x: _taken(x) == (missed > 0)), lambda x: F.struct(
-        F.abs(F.abs(missed) - x["size"]).alias("off"), x["ord"].alias("ord")))
+        F.abs(F.abs(missed) - x["size"]).alias("off"), x["ord"].alias("ord"), x["id"].alias("id")))
     best = F.array_min(swaps)
-    swapped = F.when(best["off"] < F.abs(missed), best["ord"])
+    swapped = lambda x: (best["off"] < F.abs(missed)) & (x["ord"] == best["ord"]) & x["id"].eqNullSafe(best["id"])
     return F.transform(F.filter(F.concat(done, F.array(left)), lambda x: x.isNotNull()), lambda x: F.struct(
         x["id"].alias("id"), x["size"].alias("size"),
-        (_taken(x) != F.coalesce((x["ord"] == swapped) & (missed != 0), F.lit(False))).cast("int").alias("extra")))
+        (_taken(x) != F.coalesce(swapped(x) & (missed != 0), F.lit(False))).cast("int").alias("extra")))
 
 
-def draw_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
-    """doc_id, size, source_size, target and copies for every row of ``docs``.
+def draw_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, key: str = "doc_id") -> DataFrame:
+    """The column ``key``, size, source_size, target and copies for every row of ``docs``.
 
     A row's size is its number of words; null and empty texts have size 0 and
     are due whole copies only. The same rows give the same copies on every
@@ -118,21 +119,21 @@ def draw_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     """
     checkpoint_root(docs.sparkSession)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    sized = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                        size.alias("size")).checkpoint()
+    # The text is part of the order, so that rows with the same id, or none, spread over the blocks.
+    order = F.xxhash64(F.col("doc_id").cast("bigint"), "text")
+    sized = docs.select(F.col(key).cast("bigint").alias("id"), F.col("source").cast("string").alias("source"),
+                        size.alias("size"), order.alias("ord")).checkpoint()
     targets = source_targets(sized, weights, most)
     rated = targets.withColumn("_rate", F.when(
         F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0))
     due = sized.join(rated.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
     fraction = F.col("_rate") - F.floor("_rate")
-    due = due.select("doc_id", "source", "size", "source_size", "target", F.floor("_rate").alias("whole"),
-                     (F.col("size") * fraction).alias("due"))
+    due = due.select("id", "source", "size", "ord", (F.col("size") * fraction).alias("due"))
     open_ = (F.col("due") > 1e-6) & (F.col("due") < F.col("size") - 1e-6)
     extra = F.when((F.col("size") > 0) & (F.col("due") >= F.col("size") - 1e-6), 1).otherwise(0)
-    outputs = [due.filter(~open_).select("doc_id", "source", "size", extra.alias("extra"))]
+    outputs = [due.filter(~open_).select("id", "source", "size", extra.alias("extra"))]
 
-    level = due.filter(open_).select("source", F.struct(
-        F.xxhash64("doc_id", "size").alias("ord"), F.col("doc_id").alias("id"), "size", "due").alias("item"))
+    level = due.filter(open_).select("source", F.struct("ord", "id", "size", "due").alias("item"))
     largest = level.groupBy("source").count().agg(F.max("count")).first()[0] or 0
     depth = 0
     while largest:
@@ -153,16 +154,18 @@ def draw_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     for rows in outputs[1:]:
         drawn = drawn.union(rows)
     return drawn.join(rated.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).select(
-        "doc_id", "size", "source_size", "target", (F.floor("_rate") + F.col("extra")).cast("int").alias("copies"))
+        F.col("id").alias(key), "size", "source_size", "target", (F.floor("_rate") + F.col("extra")).cast("int").alias("copies"))
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """The rows of ``docs``, each as often as it was drawn, with their columns as they are.
 
-    Rows that share an id are all repeated as often as the one drawn most.
-    Rows without an id cannot be told apart and are dropped.
+    Every row is drawn for itself, whether its id is repeated, null or neither.
+    Row keys are left out, as the copies of a row would share one.
     """
-    copies = draw_copies(docs, weights, most).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_n"))
-    rows = docs.select(F.col("doc_id").alias("_id"), F.struct("*").alias("_row"))
-    return (rows.join(copies.filter("_n > 0"), "_id")
+    rows = keyed(docs)
+    drawn = draw_copies(rows, weights, most, ROW_KEY).filter("copies > 0")
+    copies = drawn.select(F.col(ROW_KEY).alias("_key"), F.col("copies").alias("_n"))
+    columns = F.struct(*(c for c in docs.columns if c != ROW_KEY)).alias("_row")
+    return (rows.select(F.col(ROW_KEY).alias("_key"), columns).join(copies, "_key")
             .select("_row", F.explode(F.array_repeat(F.lit(0), F.col("_n")))).select("_row.*"))

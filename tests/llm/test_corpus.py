@@ -203,6 +203,17 @@ def test_one_row_stays_of_rows_with_the_same_id_and_text(spark):
     assert sorted((r.doc_id, r.text) for r in repeated_passages.cut_repeats(docs).collect()) == rows
 
 
+@pytest.mark.parametrize("ids", ["null", "repeated"])
+def test_mix_meets_its_targets_whatever_the_ids(spark, ids):
+    rng = random.Random(12)
+    rows = [(None if ids == "null" else i % 7, " ".join(["w"] * rng.choice([20, 50, 90])), "en", "ab"[i % 2], 0) for i in range(600)]
+    sizes = {s: sum(len(r[1].split()) for r in rows if r[3] == s) for s in "ab"}
+    taken = dict.fromkeys("ab", 0)
+    for r in mixing.mix(spark.createDataFrame(rows, SCHEMA)).collect():
+        taken[r.source] += len(r.text.split())
+    assert taken == pytest.approx(naive_targets(sizes, mixing.WEIGHTS, mixing.MOST_COPIES), rel=0.02)
+
+
 def test_rows_without_an_id_are_compared_like_others(spark):
     rng = random.Random(13)
     texts = sorted(sentences(rng, 8) for _ in range(20))
