@@ -37,9 +37,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """doc_id, source and token identifiers of every document, repeated ones included."""
-    encoded = byte_pairs.encode_documents(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return encoded.select("doc_id", "source", "n_tokens", "token_ids")
+    """doc_id, source, token identifiers and the text decoded from them of every document, repeated ones included."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = byte_pairs.encode_documents(docs, ranks).select("doc_id", "source", "n_tokens", "token_ids")
+    return byte_pairs.decode_documents(encoded, ranks)
 
 
 STAGES = [

@@ -139,6 +139,11 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
         "n_tokens", (F.length("token_ids") / 4).cast("bigint"))
 
 
+def decode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """``docs`` with the column text decoded from token_ids, replacing any of that name."""
+    return docs.withColumn("text", decode(F.col("token_ids"), read_whole(docs.sparkSession, ranks_path)).cast("string"))
+
+
 def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     """doc_id, n_tokens and the SHA-256 of each document's identifiers and of the bytes decoded from them.
 

@@ -233,6 +233,14 @@ def test_operators_take_odd_and_empty_tables(spark, odd, sf001):
         assert mixing.draw_copies(docs).count() == n
 
 
+def test_last_stage_gives_the_texts_back(spark):
+    import corpus_pipeline
+
+    docs = table(spark, enumerate(t for t in ODD if t is not None))
+    coded = corpus_pipeline.encode(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in coded.collect()) == sorted((r.doc_id, r.text) for r in docs.collect())
+
+
 def test_pipeline_encodes_what_its_stages_keep(spark, sf0001):
     import corpus_pipeline
 
