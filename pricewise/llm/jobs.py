@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.llm import (
+    backoff_model,
     byte_pairs,
     language,
+    lexical_search,
     mixing,
     near_duplicates,
     neighbour_quality,
@@ -19,7 +21,9 @@ from pricewise.llm import (
     token_counts,
     toxicity,
     vector_search,
+    whitening,
 )
+from pricewise.llm.samples import held_out
 from pricewise.llm.words import tokenizer_file
 
 
@@ -82,3 +86,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are toxic, and in what way."""
     return toxicity.find_toxic(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best, as a leak of the benchmark would."""
+    return lexical_search.best_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document's text is under a language model learned from six sevenths of them."""
+    docs, apart = table(spark, data_dir, "documents"), held_out("doc_id", 7, 2)
+    model = backoff_model.fit(docs.filter(~apart))
+    return backoff_model.score(docs, model).select(
+        "doc_id", apart.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score", "score")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four leading principal components, each scaled to variance 1."""
+    return whitening.whiten(whitening.whole_entries(table(spark, data_dir, "embeddings")))
