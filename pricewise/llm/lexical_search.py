@@ -118,7 +118,7 @@ def search_bucket(bucket: Bucket, queries: list[Query], scale: np.ndarray, k: in
 
 
 def _postings(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
-    """doc_id, n (its number of terms), and the numbers and occurrences of its terms that are in ``vocabulary``."""
+    """doc_id (as text, which stays exact in pandas), n (its number of terms), and the numbers and occurrences of its terms that are in ``vocabulary``."""
 
     @F.pandas_udf("n bigint, ids binary, tf binary")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -131,7 +131,7 @@ def _postings(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
                 rows.append((len(words), ids.astype("<i4").tobytes(), tf.astype("<i8").tobytes()))
             yield pd.DataFrame(rows, columns=["n", "ids", "tf"])
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), counted("text").alias("p")).select("doc_id", "p.*")
+    return docs.select(F.col("doc_id").cast("string").alias("doc_id"), counted("text").alias("p")).select("doc_id", "p.*")
 
 
 def _document_counts(postings: DataFrame, size: int) -> np.ndarray:
@@ -162,11 +162,11 @@ def _search(docs: DataFrame, items: list[tuple[int, list[bytes]]], k: int) -> Da
             ids = [np.frombuffer(x, dtype="<i4") for x in rows["ids"]]
             value = [impacts(np.frombuffer(tf, dtype="<i8"), n, n_docs, n_terms) for tf, n in zip(rows["tf"], rows["n"].to_numpy())]
             yield pd.DataFrame({
-                "doc_id": rows["doc_id"].astype("Int64"), "ids": rows["ids"], "impacts": [v.astype("<i4").tobytes() for v in value],
+                "doc_id": rows["doc_id"], "ids": rows["ids"], "impacts": [v.astype("<i4").tobytes() for v in value],
                 "length": [math.sqrt(((v * scale[i]) ** 2).sum()) for v, i in zip(value, ids)]})
 
     vectors = postings.filter(F.length("ids") > 0).mapInPandas(
-        with_length, "doc_id bigint, ids binary, impacts binary, length double").filter("length > 0").checkpoint()
+        with_length, "doc_id string, ids binary, impacts binary, length double").filter("length > 0").checkpoint()
 
     def search(floors: dict[int, int]):
         def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -181,21 +181,22 @@ def _search(docs: DataFrame, items: list[tuple[int, list[bytes]]], k: int) -> Da
                     ends = np.cumsum([len(x) // 4 for x in part["ids"]])
                     join = lambda c: np.frombuffer(b"".join(part[c]), dtype="<i4").astype(np.int64)
                     found = search_bucket(Bucket(join("ids"), join("impacts"), ends, scale), queries, scale, k)
-                    doc_ids = part["doc_id"].astype("Int64")
+                    doc_ids = part["doc_id"]
                     yield pd.concat([pd.DataFrame({"query": i, "doc_id": doc_ids.iloc[docs].array, "score": scores})
                                      for i, (docs, scores) in enumerate(found) if len(docs)]
-                                    or [pd.DataFrame({"query": [], "doc_id": [], "score": []}, dtype="Int64")])
+                                    or [pd.DataFrame({"query": [], "doc_id": [], "score": []})])
         return solve
 
-    result = "query int, doc_id bigint, score bigint"
+    result = "query int, doc_id string, score bigint"
     # The longest vectors come first: their scores set floors from which every bucket is searched.
-    first = vectors.orderBy(F.desc("length"), "doc_id").limit(BUCKET).mapInPandas(search({}), result)
+    first = vectors.orderBy(F.desc("length")).limit(BUCKET).mapInPandas(search({}), result)
     place = Window.partitionBy("query").orderBy(F.desc("score"))
     floors = {r.query: r.score for r in first.withColumn("rank", F.row_number().over(place)).filter(F.col("rank") == k).collect()}
     parts = -(-n_docs // (4 * BUCKET)) or 1
     in_order = vectors.repartitionByRange(parts, F.desc("length"), F.xxhash64("doc_id")).sortWithinPartitions(F.desc("length"))
     names = docs.sparkSession.createDataFrame([(i, item) for i, (item, _) in enumerate(items)], "query int, item_id bigint")
-    return in_order.mapInPandas(search(floors), result).join(F.broadcast(names), "query").select("item_id", "doc_id", "score")
+    return in_order.mapInPandas(search(floors), result).join(F.broadcast(names), "query").select(
+        "item_id", F.col("doc_id").cast("bigint").alias("doc_id"), "score")
 
 
 def best_documents(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:

@@ -106,9 +106,9 @@ def whiten(vectors: DataFrame, components: int = 4) -> DataFrame:
     """
     checkpoint_root(vectors.sparkSession)
     width = vectors.agg(F.max(F.size("x"))).first()[0] or 0
-    result = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double"
+    result = "vec_id string, component int, n bigint, deviation bigint, whitened double, explained double"
     if not width:
-        return vectors.sparkSession.createDataFrame([], result + ", identity_error double")
+        return vectors.sparkSession.createDataFrame([], result.replace("string", "bigint") + ", identity_error double")
     padded = F.concat("x", F.array_repeat(F.lit(0).cast("bigint"), F.lit(width) - F.size("x")))
     fit = vectors.select(padded.alias("x")).distinct().checkpoint()
     n, sums, matrix = covariance(fit, width)
@@ -153,7 +153,9 @@ def whiten(vectors: DataFrame, components: int = 4) -> DataFrame:
             squared = [int(s) if s <= _LONG else None for s in (away * away).sum(1)]
             whitened = pd.Series(project(x).ravel(), dtype="Float64")
             yield pd.DataFrame({
-                "vec_id": np.repeat(rows["vec_id"].astype("Int64"), k).array, "component": np.tile(np.arange(1, k + 1), len(rows)), "n": n,
+                "vec_id": np.repeat(rows["vec_id"].to_numpy(object), k), "component": np.tile(np.arange(1, k + 1), len(rows)), "n": n,
                 "deviation": np.repeat(pd.Series(squared, dtype="Int64"), k).array, "whitened": whitened, "explained": np.tile(share, len(rows))})
 
-    return vectors.mapInPandas(placed, result).withColumn("identity_error", F.lit(error).cast("double"))
+    # Ids pass pandas as text, which keeps large ones exact beside missing ones.
+    named = vectors.select(F.col("vec_id").cast("string").alias("vec_id"), "x").mapInPandas(placed, result)
+    return named.withColumn("vec_id", F.col("vec_id").cast("bigint")).withColumn("identity_error", F.lit(error).cast("double"))

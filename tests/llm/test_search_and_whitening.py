@@ -50,10 +50,10 @@ def test_search_equals_scoring_every_document(spark):
 
 
 def test_search_of_odd_tables(spark):
-    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a")], "doc_id bigint, text string").selectExpr("*", "1 as score", "2 as ids")
+    docs = spark.createDataFrame([(2**60 + 1, "a b"), (2**60 + 1, "a b"), (None, "a")], "doc_id bigint, text string").selectExpr("*", "1 as score", "2 as ids")
     items = spark.createDataFrame([(5, "a"), (5, "a"), (5, "b"), (None, "a")], "item_id bigint, text string")
     rows = best_documents(docs, items).collect()
-    assert [(r.item_id, r.rank, r.doc_id) for r in rows] == [(5, 1, 1), (5, 2, 1), (5, 3, None)]
+    assert [(r.item_id, r.rank, r.doc_id) for r in rows] == [(5, 1, 2**60 + 1), (5, 2, 2**60 + 1), (5, 3, None)]
     assert best_documents(docs.limit(0), items).count() == 0
     assert best_documents(docs, items.limit(0)).count() == 0
 
@@ -89,11 +89,11 @@ def test_whitened_values(spark):
 
 
 def test_whitening_without_variance(spark):
-    same = spark.createDataFrame([(1, [2.0, 3.0]), (2, [2.0, 3.0]), (None, [2.0])], "vec_id bigint, embedding array<double>")
+    same = spark.createDataFrame([(1, [2.0, 3.0]), (2**60 + 1, [2.0, 3.0]), (None, [2.0])], "vec_id bigint, embedding array<double>")
     rows = whiten(whole_entries(same.filter("vec_id > 0"))).collect()
     assert [(r.n, r.deviation, r.whitened, r.explained, r.identity_error) for r in rows] == [(1, 0, None, 0.0, None)] * 4
     shorter = whiten(whole_entries(same)).collect()
-    assert {r.component for r in shorter} == {1, 2} and all((r.whitened is None) == (r.component == 2) for r in shorter)
+    assert {r.vec_id for r in shorter} == {1, 2**60 + 1, None} and {r.component for r in shorter} == {1, 2} and all((r.whitened is None) == (r.component == 2) for r in shorter)
     assert whiten(whole_entries(same.limit(0))).count() == 0
 
 
