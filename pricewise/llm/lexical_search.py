@@ -162,7 +162,7 @@ def _search(docs: DataFrame, items: list[tuple[int, list[bytes]]], k: int) -> Da
             ids = [np.frombuffer(x, dtype="<i4") for x in rows["ids"]]
             value = [impacts(np.frombuffer(tf, dtype="<i8"), n, n_docs, n_terms) for tf, n in zip(rows["tf"], rows["n"].to_numpy())]
             yield pd.DataFrame({
-                "doc_id": rows["doc_id"], "ids": rows["ids"], "impacts": [v.astype("<i4").tobytes() for v in value],
+                "doc_id": rows["doc_id"].to_numpy(object), "ids": rows["ids"], "impacts": [v.astype("<i4").tobytes() for v in value],
                 "length": [math.sqrt(((v * scale[i]) ** 2).sum()) for v, i in zip(value, ids)]})
 
     vectors = postings.filter(F.length("ids") > 0).mapInPandas(
@@ -181,8 +181,8 @@ def _search(docs: DataFrame, items: list[tuple[int, list[bytes]]], k: int) -> Da
                     ends = np.cumsum([len(x) // 4 for x in part["ids"]])
                     join = lambda c: np.frombuffer(b"".join(part[c]), dtype="<i4").astype(np.int64)
                     found = search_bucket(Bucket(join("ids"), join("impacts"), ends, scale), queries, scale, k)
-                    doc_ids = part["doc_id"]
-                    yield pd.concat([pd.DataFrame({"query": i, "doc_id": doc_ids.iloc[docs].array, "score": scores})
+                    doc_ids = part["doc_id"].to_numpy(object)
+                    yield pd.concat([pd.DataFrame({"query": i, "doc_id": doc_ids[docs], "score": scores})
                                      for i, (docs, scores) in enumerate(found) if len(docs)]
                                     or [pd.DataFrame({"query": [], "doc_id": [], "score": []})])
         return solve
