@@ -184,7 +184,7 @@ def _search(docs: DataFrame, items: list[tuple[int, list[bytes]]], k: int) -> Da
                     doc_ids = part["doc_id"].to_numpy(object)
                     yield pd.concat([pd.DataFrame({"query": i, "doc_id": doc_ids[docs], "score": scores})
                                      for i, (docs, scores) in enumerate(found) if len(docs)]
-                                    or [pd.DataFrame({"query": [], "doc_id": [], "score": []})])
+                                    or [pd.DataFrame({"query": [], "doc_id": [], "score": []})]).astype({"doc_id": object})
         return solve
 
     result = "query int, doc_id string, score bigint"
