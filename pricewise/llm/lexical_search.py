@@ -189,7 +189,8 @@ def _search(docs: DataFrame, items: list[tuple[int, list[bytes]]], k: int) -> Da
 
     result = "query int, doc_id string, score bigint"
     # The longest vectors come first: their scores set floors from which every bucket is searched.
-    first = vectors.orderBy(F.desc("length")).limit(BUCKET).mapInPandas(search({}), result)
+    least = vectors.select("length").orderBy(F.desc("length")).limit(BUCKET).agg(F.min("length")).first()[0]
+    first = vectors.filter(F.col("length") >= (least or 0)).mapInPandas(search({}), result)
     place = Window.partitionBy("query").orderBy(F.desc("score"))
     floors = {r.query: r.score for r in first.withColumn("rank", F.row_number().over(place)).filter(F.col("rank") == k).collect()}
     parts = -(-n_docs // (4 * BUCKET)) or 1
