@@ -179,24 +179,30 @@ _ALL_KEYS = ("postcode_area", "district", "property_type", "year")
 NO_FOLD = -1
 
 
-def price_statistics(train: DataFrame, folds: int) -> DataFrame:
-    """Price statistics of every group in ``STATISTIC_KEYS``, to be saved with a model.
+def price_sums(train: DataFrame, *by: str) -> DataFrame:
+    """Counts, sums and squares of price for every group in ``STATISTIC_KEYS``, by ``fold`` and the columns ``by``.
 
-    One aggregate over grouping sets gives counts, sums and squares by group and
-    ``fold``; the rest works on that small table. Rows of fold f hold the statistics of the
-    other folds, for training rows of fold f, and rows of ``NO_FOLD`` those of all
-    folds. Counts of the former are scaled up, so both kinds compare.
+    One aggregate over grouping sets, written once: statistics of any folds, or of any values of ``by``, are sums of its rows.
     """
-    columns = [*_ALL_KEYS, "fold"]
+    columns = [*_ALL_KEYS, "fold", *by]
     price = F.col("price").cast("double")
-    parts = G.materialize(train.groupingSets([[*keys, "fold"] for keys in STATISTIC_KEYS.values()], *columns).agg(
-        F.grouping_id().alias("__id"), F.count(price).alias("n"), F.sum(price).alias("s"),
-        F.sum(price * price).alias("q")))
+    parts = train.groupingSets([[*keys, "fold", *by] for keys in STATISTIC_KEYS.values()], *columns).agg(
+        F.grouping_id().alias("__id"), F.count(price).alias("n"), F.sum(price).alias("s"), F.sum(price * price).alias("q"))
     # grouping_id() has a bit for each column, the last one lowest, that is set where the column is not grouped.
-    ids = {sum(1 << i for i, c in enumerate(reversed(columns)) if c not in (*keys, "fold")): prefix_name
+    ids = {sum(1 << i for i, c in enumerate(reversed(columns)) if c not in (*keys, "fold", *by)): prefix_name
            for prefix_name, keys in STATISTIC_KEYS.items()}
     named = F.create_map(*[F.lit(x) for pair in ids.items() for x in pair])[F.col("__id").cast("int")]
-    parts = parts.withColumn("grouping", named)
+    return G.materialize(parts.withColumn("grouping", named).drop("__id"))
+
+
+def statistics_of(sums: DataFrame, folds: int) -> DataFrame:
+    """Price statistics from :func:`price_sums`, to be saved with a model.
+
+    Rows of fold f hold the statistics of the other folds, for training rows of fold f, and rows of
+    ``NO_FOLD`` those of all folds. Counts of the former are scaled up, so both kinds compare.
+    """
+    columns = [*_ALL_KEYS, "fold"]
+    parts = sums.groupBy("grouping", *columns).agg(*[F.sum(c).alias(c) for c in ("n", "s", "q")])
     group = Window.partitionBy("grouping", *_ALL_KEYS)
     others = parts.select("grouping", *columns, *[(F.sum(c).over(group) - F.col(c)).alias(c) for c in ("n", "s", "q")],
                           F.lit(folds / (folds - 1)).alias("scale"))
@@ -224,28 +230,40 @@ def with_price_statistics(df: DataFrame, statistics: DataFrame) -> DataFrame:
     return df.fillna({c: 0 for c in presets.GROUP_SLOTS})
 
 
-def leak_free_columns(clean_df: DataFrame, folds: int = 5, fold_salt: str = "47:") -> tuple[DataFrame, DataFrame]:
+#: Training rows are dealt into so many folds by a keyed hash, for statistics that leave a row's own fold out.
+FOLDS, FOLD_SALT = 5, "47:"
+
+
+def labelled_sales(clean_df: DataFrame) -> DataFrame:
+    """Valid sales with a date, with the calendar and location columns of the leak-free layout and their training ``fold``."""
+    return with_calendar_and_location(C.filter_valid_prices(clean_df).filter(F.col("date_of_transfer").isNotNull())).withColumn(
+        "fold", keyed_bucket("transaction_id", FOLD_SALT, FOLDS))
+
+
+def leak_free_columns(clean_df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The columns behind the leak-free layout, and the price statistics they came from.
 
     Rows are valid sales with a date, split by time and, for history, by the
     keyed 80/20 hash. Statistics come from training rows: a training row sees those of the
     other folds only, fallbacks included, every other row those of all.
     """
-    df = with_calendar_and_location(C.filter_valid_prices(clean_df).filter(F.col("date_of_transfer").isNotNull()))
-    df = S.time_split(df)
+    df = S.time_split(labelled_sales(clean_df))
     df = df.withColumn("split", F.when(
         F.col("split") == F.lit("history"),
         F.when(keyed_bucket("transaction_id", presets.SPLIT_SALT) < F.lit(8000), F.lit("train"))
         .otherwise(F.lit("validation"))).otherwise(F.col("split")))
-    df = df.withColumn("fold", F.when(F.col("split") == F.lit("train"),
-                                      keyed_bucket("transaction_id", fold_salt, folds)).otherwise(F.lit(NO_FOLD)))
-    statistics = G.materialize(price_statistics(df.filter(F.col("split") == F.lit("train")), folds))
-    return with_price_statistics(df, statistics), statistics
+    statistics = G.materialize(statistics_of(price_sums(df.filter(F.col("split") == F.lit("train"))), FOLDS))
+    return with_split_statistics(df, statistics), statistics
 
 
-def features_safe(clean_df: DataFrame) -> FeatureSet:
-    """Leak-free layout: no label ratios, everything fitted on training rows only and applied to every row."""
-    df, statistics = leak_free_columns(clean_df)
+def with_split_statistics(df: DataFrame, statistics: DataFrame) -> DataFrame:
+    """:func:`with_price_statistics` for rows with a ``split``: only those in 'train' have their own fold left out."""
+    return with_price_statistics(df.withColumn(
+        "fold", F.when(F.col("split") == F.lit("train"), F.col("fold")).otherwise(F.lit(NO_FOLD))), statistics)
+
+
+def encode_leak_free(df: DataFrame, statistics: DataFrame) -> FeatureSet:
+    """The leak-free layout of sales that have their price statistics; indexes and scale are fitted on those in 'train'."""
     out = _narrow(C.fill_unknown(df), presets.SAFE_NUMERIC, presets.SAFE_CATEGORIES, extra=("split",)).persist(
         StorageLevel.MEMORY_AND_DISK)
     pipe = feature_pipeline(presets.SAFE_NUMERIC, presets.SAFE_CATEGORIES, invalid="skip")
@@ -256,6 +274,21 @@ def features_safe(clean_df: DataFrame) -> FeatureSet:
     return FeatureSet(table, model, presets.SAFE_NUMERIC, presets.SAFE_CATEGORIES, statistics, cached=(out,))
 
 
+def features_safe(clean_df: DataFrame) -> FeatureSet:
+    """Leak-free layout: no label ratios, everything fitted on training rows only and applied to every row."""
+    return encode_leak_free(*leak_free_columns(clean_df))
+
+
+def features_before(sales: DataFrame, sums: DataFrame, year: int) -> FeatureSet:
+    """The leak-free layout as it could have been at the start of ``year``: trained on earlier years, with that year as 'test'.
+
+    ``sales`` come from :func:`labelled_sales` and ``sums`` from their :func:`price_sums` by ``sold``, the year of sale.
+    """
+    statistics = G.materialize(statistics_of(sums.filter(F.col("sold") < year), FOLDS))
+    split = F.when(F.col("year") < year, F.lit("train")).otherwise(F.lit("test"))
+    return encode_leak_free(with_split_statistics(sales.filter(F.col("year") <= year).withColumn("split", split), statistics), statistics)
+
+
 def encode_new_sales(clean_df: DataFrame, statistics: DataFrame, encoding: PipelineModel) -> DataFrame:
     """Clean, dated sales that no fit has seen, with ``features`` from the saved statistics and encoding.
 

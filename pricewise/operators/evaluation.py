@@ -314,3 +314,23 @@ def residual_bins(errors: DataFrame, width: float = 50_000) -> DataFrame:
         F.stddev_samp("residual").alias("std_residual"),
     ).select("model", "bin", (F.col("bin") * F.lit(float(width))).alias("bin_start"), "count", "avg_label",
              "avg_prediction", "avg_residual", "std_residual")
+
+
+def price_intervals(scored: DataFrame, coverage: float = 0.9) -> DataFrame:
+    """A range around every future prediction that should hold the actual price as often as ``coverage`` says.
+
+    Within each model, property type and band of predicted price the margin is the absolute error that so many test rows stay
+    within. One row more is counted, so that the share also holds for a new sale; groups too small for that have no margin.
+    """
+    keys = ["model", "property_type", "band"]
+    once = scored.dropDuplicates(["model", "transaction_id"])
+    banded = add_prediction_errors(once).withColumn("band", E.price_range(F.col("prediction")))
+    tested = test_rows(banded)
+    enough = tested.groupBy(*keys).agg(F.count("*").alias("n")).filter(F.round(coverage * (F.col("n") + 1), 6) <= F.col("n"))
+    margins = exact_quantiles(tested, "absolute_error", keys, [coverage], ["margin"], interpolate=False, more=1)
+    same = lambda a, b: [a[k].eqNullSafe(b[k]) for k in keys]
+    margins = margins.join(enough, same(margins, enough), "left_semi").select(*[F.col(k).alias(f"_{k}") for k in keys], "margin")
+    ranged = test_rows(banded, "future").join(margins, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left")
+    return ranged.select("model", "transaction_id", "property_type", "band", "label", "prediction", "margin",
+                         (F.col("prediction") - F.col("margin")).alias("low"), (F.col("prediction") + F.col("margin")).alias("high"),
+                         (F.col("absolute_error") <= F.col("margin")).alias("inside"))

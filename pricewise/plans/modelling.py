@@ -336,6 +336,21 @@ def save_price_model(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def fit_price_model(spark: SparkSession, sales: DataFrame) -> str:
+    """Write the leak-free features of clean ``sales`` and a forest fitted on them, in one new folder that :func:`score_sales` reads."""
+    folder = run_folder(spark, "price_model")
+    fs = ENC.features_safe(sales)
+    try:
+        write_features(fs.table, f"{folder}/features")
+    finally:
+        fs.release()
+    save_model(fs.model, f"{folder}/encoding")
+    fs.group_stats.write.parquet(f"{folder}/statistics")
+    train = spark.read.parquet(f"{folder}/features").filter(F.col("split") == F.lit("train"))
+    save_model(TR.train_forest(train).model, f"{folder}/forest")
+    return folder
+
+
 def score_sales(spark: SparkSession, model_folder: str, sales: DataFrame) -> DataFrame:
     """Add ``prediction`` to clean, dated sales, from what :func:`save_price_model` saved and nothing else."""
     encoded = ENC.encode_new_sales(sales, spark.read.parquet(f"{model_folder}/statistics"),

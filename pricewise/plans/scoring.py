@@ -162,3 +162,8 @@ def predictions_head(spark: SparkSession, data_dir: str) -> DataFrame:
     out = EV.predictions_head(scored(spark, data_dir)).cache()
     export_report(out, f"{run_folder(spark, 'predictions_head')}/predictions_head.csv")
     return out
+
+
+def price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A range for every future prediction that should hold the actual price nine times in ten."""
+    return EV.price_intervals(scored(spark, data_dir))

@@ -96,12 +96,12 @@ def built_once(spark: SparkSession, path: str, build: Callable[[str], None]) ->
     return read_text_file(spark, path)
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a marker or a report note) through Hadoop."""
+def write_text_file(spark: SparkSession, path: str, text: str, replace: bool = True) -> None:
+    """Write a small text file (a marker or a report note) through Hadoop; without ``replace`` an existing one is an error."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    out = p.getFileSystem(conf).create(p, True)
+    out = p.getFileSystem(conf).create(p, replace)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -111,3 +111,18 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 def read_text_file(spark: SparkSession, path: str) -> str:
     """Read a small text file written by :func:`write_text_file`."""
     return "\n".join(r.value for r in spark.read.text(path).collect())
+
+
+def publish(spark: SparkSession, name: str, folder: str) -> None:
+    """Make ``folder`` what readers of ``name`` get from now on.
+
+    Each call adds a numbered note below ``name`` and the last one counts, so readers of an earlier
+    folder keep it and nothing is deleted. Of two calls at once one fails.
+    """
+    write_text_file(spark, f"{name}/{len(list_folder(spark, name)):08d}", folder, replace=False)
+
+
+def published(spark: SparkSession, name: str) -> str | None:
+    """The folder that :func:`publish` named last, or None."""
+    notes = list_folder(spark, name)
+    return read_text_file(spark, f"{name}/{notes[-1]}") if notes else None

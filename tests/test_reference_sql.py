@@ -15,9 +15,9 @@ def job(name):
     for m in JOB_MODULES:
         if hasattr(m, name):
             return getattr(m, name)
-    from pricewise.plans import changes, ingest, market, modelling
+    from pricewise.plans import changes, ingest, market, modelling, upkeep
 
-    for m in (changes, ingest, market, modelling):
+    for m in (changes, ingest, market, modelling, upkeep):
         if hasattr(m, name):
             return getattr(m, name)
     raise KeyError(name)
