@@ -38,7 +38,7 @@ WITH flagged AS (
          (sum(d.n * (d.mean - a.mean) ** 2) - (count(*) - count(DISTINCT parent)) * v) / nullif(sum(d.n) - sum(d.n * d.n / a.n), 0) AS b
   FROM district d JOIN area a ON a.place = d.parent
 ), district_level AS (
-  SELECT d.place, d.n, d.mean, coalesce(CASE WHEN b > 0 THEN d.n / (d.n + v / b) ELSE 0 END, 0) AS w, w * d.mean + (1 - w) * a.s AS s
+  SELECT d.place, d.n, d.mean, coalesce(CASE WHEN b > 0 THEN d.n / (d.n + v / b) ELSE 0 END, 0) AS own, own * d.mean + (1 - own) * a.s AS s
   FROM district d JOIN area_level a ON a.place = d.parent, district_spread
 )
 SELECT 'area' AS level, place, n AS sales, exp(mean) AS own_price, exp(s) AS price_level FROM area_level
