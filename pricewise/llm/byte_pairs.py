@@ -13,6 +13,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,9 @@ from pricewise.llm.words import UNICODE_SPACE, read_whole
 #: Contractions, letters, digits and symbols, each with one space before it at most, and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Distinct words whose identifiers a task remembers; beyond it the memory is emptied and filled anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
+#: Bytes from which a word's merges are taken from a heap, in time that grows little faster than the word.
+LONG_WORD = 256
 
 
 def parse_ranks(ranks_file: bytes) -> dict[bytes, int]:
@@ -41,6 +44,8 @@ def fold_merges(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """
     if word in ranks:
         return [ranks[word]]
+    if len(word) >= LONG_WORD:
+        return merge_long(word, ranks)
     rank, none = ranks.get, len(ranks) + 256
     pieces = [word[i : i + 1] for i in range(len(word))]
     pairs = [rank(word[i : i + 2], none) for i in range(len(word) - 1)]
@@ -64,6 +69,30 @@ def fold_merges(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[p] for p in pieces]
 
 
+def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """What :func:`fold_merges` gives, one merge at a time: the pair of lowest rank, leftmost first, is always next in the heap."""
+    n, rank = len(word), ranks.get
+    pieces: list[bytes | None] = [word[i : i + 1] for i in range(n)]
+    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+    heap = [(r, i) for i in range(n - 1) if (r := rank(word[i : i + 2])) is not None]
+    heapify(heap)
+    while heap:
+        lowest, i = heappop(heap)
+        j = after[i]
+        if pieces[i] is None or j >= n or rank(pieces[i] + pieces[j]) != lowest:
+            continue  # one side has been merged since
+        pieces[i], pieces[j] = pieces[i] + pieces[j], None
+        after[i] = k = after[j]
+        if k < n:
+            before[k] = i
+            if (r := rank(pieces[i] + pieces[k])) is not None:
+                heappush(heap, (r, i))
+        h = before[i]
+        if h >= 0 and (r := rank(pieces[h] + pieces[i])) is not None:
+            heappush(heap, (r, h))
+    return [ranks[p] for p in pieces if p is not None]
+
+
 class WordIds(dict):
     """Identifiers by word, as little-endian unsigned 32-bit integers in a row."""
 

@@ -77,3 +77,22 @@ def test_empty_table(spark, docs):
     none = docs.filter(F.lit(False))
     assert token_counts.count_tokens(none, tokenizer_file("word_bpe_49k.json")).count() == 0
     assert byte_pairs.round_trip_digests(none, tokenizer_file("byte_bpe_multi_50k.tiktoken")).count() == 0
+
+
+def test_long_words_merge_as_short_ones_do(monkeypatch):
+    import random
+    import time
+
+    from pricewise.llm import byte_pairs
+
+    with open(tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb") as f:
+        ranks = byte_pairs.parse_ranks(f.read())
+    rng = random.Random(2)
+    # Made up: long words of few letters, so that equal pairs lie side by side, and of many.
+    words = ["".join(rng.choices(letters, k=700)).encode() for letters in ("ab", "aab", "etaoinshr", "äöé") for _ in range(10)]
+    long = [byte_pairs.fold_merges(w, ranks) for w in words]
+    monkeypatch.setattr(byte_pairs, "LONG_WORD", 10**9)
+    assert long == [byte_pairs.fold_merges(w, ranks) for w in words]
+    start = time.perf_counter()
+    found = byte_pairs.merge_long("".join(rng.choices("etaoinshrdlu", k=100_000)).encode(), ranks)
+    assert len(found) > 1000 and time.perf_counter() - start < 10
