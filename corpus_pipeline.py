@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewise.llm import byte_pairs, mixing, near_duplicates, quality_rules, repeated_passages
+from pricewise.llm.batches import limit_batches
 from pricewise.llm.row_keys import number_rows
 from pricewise.llm.words import tokenizer_file
 from pricewise.session import run_folder
@@ -17,27 +18,32 @@ from pricewise.session import run_folder
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules accept, each with a row key by which the next stages tell them apart."""
+    limit_batches(spark)
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
     return number_rows(quality_rules.keep_good(docs, quality_rules.fit_rules(docs, labels)))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that shares 80% of its five-word shingles."""
+    limit_batches(spark)
     return near_duplicates.keep_one_of_each(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has; those with nothing left go. n_chars follows the text."""
+    limit_batches(spark)
     return repeated_passages.cut_repeats(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
+    limit_batches(spark)
     return mixing.mix(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """doc_id, source, token identifiers and the text decoded from them of every document, repeated ones included."""
+    limit_batches(spark)
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     encoded = byte_pairs.encode_documents(docs, ranks).select("doc_id", "source", "n_tokens", "token_ids")
     return byte_pairs.decode_documents(encoded, ranks)
