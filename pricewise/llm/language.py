@@ -16,18 +16,29 @@ from pyspark.sql import functions as F
 
 from pricewise.llm.samples import held_out
 
-#: Documents a language's dictionary is made from, and the characters each gives to it.
-DOCUMENTS, CHARACTERS = 100, 2000
+#: Documents a language's dictionary is made from, and the pieces and their characters that each gives to it.
+DOCUMENTS, PIECES, CHARACTERS = 100, 8, 250
 UNKNOWN = "und"
 
 
-def dictionaries(docs: DataFrame, documents: int = DOCUMENTS, characters: int = CHARACTERS) -> dict[str, bytes]:
-    """Raw text by language, from a bounded sample of the rows with a text and a lang, chosen by a hash of doc_id."""
+def pieces(text: Column, doc_id: Column, count: int = PIECES, characters: int = CHARACTERS) -> Column:
+    """``count`` pieces of ``text`` from places that a hash of its id chooses, or all of a text that is no longer than them together."""
+    last = F.greatest(F.length(text) - characters, F.lit(0)) + 1
+    chosen = F.transform(F.sequence(F.lit(1), F.lit(count)), lambda i: F.substr(
+        text, (F.pmod(F.xxhash64(doc_id, i), last) + 1).cast("int"), F.lit(characters)))
+    return F.when(F.length(text) <= count * characters, text).otherwise(F.array_join(chosen, "\n"))
+
+
+def dictionaries(docs: DataFrame, documents: int = DOCUMENTS) -> dict[str, bytes]:
+    """Raw text by language, from a bounded sample of the rows with a text and a lang, chosen by a hash of doc_id.
+
+    Every place of a sampled text is as likely to give a piece, so a foreign licence or header at its start counts for little.
+    """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     named = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
     chosen = (named.select("doc_id", "lang").withColumn("_n", F.row_number().over(order))
               .filter(F.col("_n") <= documents).drop("_n").distinct())
-    texts = named.join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "doc_id", F.left("text", F.lit(characters)).alias("part"))
+    texts = named.join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "doc_id", pieces(F.col("text"), F.col("doc_id")).alias("part"))
     found: dict[str, list[str]] = {}
     for r in sorted(texts.collect()):
         found.setdefault(r.lang, []).append(r.part)

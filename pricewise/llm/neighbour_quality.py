@@ -8,6 +8,7 @@ in blocks, and the nearest vote with the weight of their similarity.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,7 +34,7 @@ TERMS = CLASSES * CLASSES + 2
 def term_counts(text: str | None) -> np.ndarray:
     """Occurrences of each term in the whole text."""
     classes = _CLASS[np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)]
-    counts = np.bincount(classes[:-1] * CLASSES + classes[1:], minlength=TERMS).astype(np.float32)
+    counts = np.bincount(classes[:-1] * CLASSES + classes[1:], minlength=TERMS)
     words = (text or "").split()
     counts[-2] = sum(map(str.__eq__, words, words[1:]))
     counts[-1] = len(words) - len(set(words))
@@ -57,7 +58,10 @@ class Neighbours:
         return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
     def vote(self, counts: np.ndarray) -> np.ndarray:
-        """The share of label 1 among the nearest, by weight; without any label, 0.5."""
+        """The share of label 1 among the nearest, by weight; without any label, 0.5.
+
+        Of neighbours equally near as the last that votes, any may be the one.
+        """
         if not len(self.labels):
             return np.full(len(counts), 0.5)
         cosine = self.place(counts) @ self.vectors.T
@@ -89,7 +93,7 @@ def vote(text: Column, model: Neighbours, block: int = 256) -> Column:
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            parts = [model.vote(np.stack([term_counts(t) for t in texts[i : i + block]]))
+            parts = [model.vote(np.array([term_counts(t) for t in texts[i : i + block]], dtype=np.float32))
                      for i in range(0, len(texts), block)]
             yield pd.Series(np.concatenate(parts) if parts else [], dtype="float64").clip(0, 1)
 
@@ -106,11 +110,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 3000, good:
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.minimum(term_counts(t), 60000).astype(np.float16).tobytes() for t in texts], dtype="object")
+        return pd.Series([zlib.compress(term_counts(t).astype("<i4").tobytes(), 1) for t in texts], dtype="object")
 
     known = labelled_sample(docs, labels.filter(~held_out("doc_id", 4, 2)), "quality", sample)
     rows = sorted(known.select("doc_id", "quality", packed("text").alias("counts")).collect())
-    counts = np.frombuffer(b"".join(r.counts for r in rows), dtype=np.float16).reshape(-1, TERMS).astype(np.float32)
+    counts = np.zeros((len(rows), TERMS), dtype=np.float32)
+    for row, r in zip(counts, rows):
+        row[:] = np.frombuffer(zlib.decompress(r.counts), dtype="<i4")
     model = fit(counts, np.array([r.quality for r in rows], dtype=np.float32))
     scored = docs.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), vote(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= good).cast("int"))

@@ -62,6 +62,15 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.93
 
 
+def test_languages_are_not_learned_from_openings(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    # Made up: every text that is learned from opens with 2,000 characters of one English licence.
+    licence = ("This file is free for any use as long as this notice stays in place and no claim is made. " * 30)[:2000]
+    learned = docs.withColumn("text", F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 0, F.concat(F.lit(licence), F.col("text"))).otherwise(F.col("text")))
+    found = language.predict_languages(learned).filter("held_out").join(docs.select("doc_id", "lang"), "doc_id")
+    assert found.filter("lang is not null").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.88
+
+
 def test_texts_with_abusive_words_are_toxic(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     words = "|".join(sorted(w for kind in toxicity.KINDS.values() for w in kind))
