@@ -69,11 +69,11 @@ def test_postcode_prefixes_by_position(spark):
     assert got == {"a": ("SW", "SW1A"), "b": ("E1", "E1 6"), "c": (None, None)}
 
 
-def test_type_means_fixture(spark):
-    raw = raw_rows(spark, [("1", 200000, "2023-01-01", "AA1", "F"), ("2", 250000, "2023-01-01", "AA1", "F"),
-                           ("3", 300000, "2023-01-01", "AA1", "T"), ("4", 350000, "2023-01-01", "AA1", "T")])
-    got = {r.property_type: r.avg_price for r in G.type_stats(C.clean_transfers(raw)).collect()}
-    assert got == {"F": 225000.0, "T": 325000.0}
+def test_type_means(spark):
+    prices = {"D": [410_500, 95_000, None], "S": [133_333], None: [70_000, 90_000]}
+    raw = raw_rows(spark, [(f"{t}{i}", p, "2021-07-09", "QX4", t) for t, ps in prices.items() for i, p in enumerate(ps)])
+    got = {r.property_type: (r.avg_price, r["count"]) for r in G.type_stats(C.clean_transfers(raw)).collect()}
+    assert got == {"D": (252_750.0, 3), "S": (133_333.0, 1), None: (80_000.0, 2)}
 
 
 def test_group_features_null_key_and_lone_area(spark):
