@@ -11,7 +11,7 @@ from pricewise.operators.clean import clean_transfers, date_columns
 from pricewise.plans.common import load
 from pricewise.session import run_folder
 from pricewise.sources import csv_files as CSV
-from pricewise.sources.tables import export_report, write_partitioned
+from pricewise.sources.tables import current_folder, export_report, replace_table, write_partitioned
 
 CLEAN_SCHEMA = T.StructType(
     [T.StructField(f.name, T.DateType() if f.name == "date_of_transfer" else f.dataType, True)
@@ -38,23 +38,27 @@ def with_empty_type(df: DataFrame) -> DataFrame:
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     """The written clean table, with the declared types (no partition type inference)."""
     schema = T.StructType([*CLEAN_SCHEMA.fields, T.StructField(EMPTY_TYPE, T.BooleanType(), True)])
-    df = spark.read.schema(schema).parquet(path)
+    df = spark.read.schema(schema).parquet(current_folder(spark, path))
     return df.withColumn("property_type", F.when(F.col(EMPTY_TYPE), F.lit("")).otherwise(F.col("property_type"))
                          ).select(*presets.CLEAN_COLUMNS)
 
 
 def _write_checked(spark: SparkSession, clean: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Write the clean table, read it back and compare its row count with the rows written."""
-    expected = write_partitioned(with_empty_type(clean), path, PARTITION_KEYS)
-    table = read_back(spark, path)
-    written = table.count()
-    if written != expected:
-        raise IngestError(f"{path}: holds {written} rows, {expected} were written")
-    return table, written
+    """Write the clean table in place of an earlier one at ``path`` once it holds as many rows as were written."""
+    counts = []
+
+    def write(folder: str) -> None:
+        expected = write_partitioned(with_empty_type(clean), folder, PARTITION_KEYS)
+        counts.append(read_back(spark, folder).count())
+        if counts[0] != expected:
+            raise IngestError(f"{folder}: holds {counts[0]} rows, {expected} were written")
+
+    replace_table(spark, path, write)
+    return read_back(spark, path), counts[0]
 
 
 def ingest_strict(spark: SparkSession, csv_path: str, table_path: str, quarantine_path: str | None = None) -> DataFrame:
-    """Land CSV files with the strict rules into a new table partitioned by year and type.
+    """Land CSV files with the strict rules into a table partitioned by year and type, replacing an earlier one.
 
     Valid records are cleaned and written; the raw lines of rejected ones go to
     ``quarantine_path`` when given. Returns the table as read back.

@@ -1,18 +1,37 @@
 """Parquet tables and CSV reports.
 
-Writers refuse an existing path: a job writes each output into a new folder, so
-re-running it gives a new, equal table and never deletes an earlier one.
+Writers refuse an existing path. :func:`replace_table` writes a table anew in a
+folder of its own and then points readers to it, so an earlier one is replaced
+without being deleted under a job that still reads it.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pricewise.session import publish, published
+
+
+def replace_table(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
+    """Let ``write`` fill a new folder below ``path``, which readers of ``path`` get once it returns; an error changes nothing for them."""
+    folder = f"{path}/{uuid.uuid4().hex}"
+    write(folder)
+    publish(spark, f"{path}/_current", folder)
+    return folder
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """Where the files of the table at ``path`` are: the folder last put there by :func:`replace_table`, or ``path`` itself."""
+    return published(spark, f"{path}/_current") or path
+
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Parquet scan with partition discovery; filters on partition columns prune folders."""
-    return spark.read.parquet(path)
+    return spark.read.parquet(current_folder(spark, path))
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -55,3 +55,23 @@ def test_no_python_evaluation_in_jobs(spark, sf001, name):
 
     text = plan_text(job(name)(spark, sf001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_a_second_run_replaces_what_readers_see(spark, scratch_dir):
+    from pricewise.sources.tables import read_table, replace_table, write_features, write_partitioned
+
+    table = lambda n: spark.createDataFrame([(2020 + i, "D", i) for i in range(n)], "year int, property_type string, price int")
+    for write in (write_partitioned, write_features):
+        path = f"{scratch_dir}/{write.__name__}"
+        replace_table(spark, path, lambda folder: write(table(3), folder))
+        first = read_table(spark, path)
+        replace_table(spark, path, lambda folder: write(table(2), folder))
+        assert read_table(spark, path).count() == 2 and first.count() == 3
+
+        def fails(folder):
+            write(table(1), folder)
+            raise OSError("made up for the test")
+
+        with pytest.raises(OSError):
+            replace_table(spark, path, fails)
+        assert read_table(spark, path).count() == 2
