@@ -63,8 +63,8 @@ class Fit:
     settings: str
 
 
-#: Rows of a partition of training data: small ones up to so many partitions, then larger ones.
-SMALL_PARTITION, PARTITIONS, LARGE_PARTITION = 10_000, 64, 200_000
+#: Rows of a partition of training data, and the fewest partitions.
+PARTITION_ROWS, PARTITIONS = 50_000, 8
 
 
 def settled(rows: DataFrame) -> DataFrame:
@@ -73,8 +73,7 @@ def settled(rows: DataFrame) -> DataFrame:
     Tree learners sample by partition, so the same rows give the same model
     on any number of cores and however they were stored.
     """
-    count = rows.count()
-    n = max(1, min(PARTITIONS, -(-count // SMALL_PARTITION)), -(-count // LARGE_PARTITION))
+    n = max(PARTITIONS, -(-rows.count() // PARTITION_ROWS))
     return rows.repartition(n, "transaction_id").sortWithinPartitions("transaction_id", "label")
 
 
