@@ -47,6 +47,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def append_rows(df: DataFrame, path: str, part: str) -> None:
+    """Append ``df`` to the Parquet table at ``path``, in folders by the column ``part``."""
+    cluster_by_keys(df, (part,)).write.mode("append").partitionBy(part).parquet(path)
+
+
 def cluster_by_keys(df: DataFrame, keys=("year", "property_type"), n: int | None = None) -> DataFrame:
     """Route the rows of each output folder to few tasks before a partitioned write.
 

@@ -1,11 +1,9 @@
 """Apply the monthly change feed as a stream to the current-sales table.
 
-Each micro-batch of feed records is merged into the versioned sales table as
-its next version, named by the stream and the batch number, so a batch that is
-replayed after a crash is applied once, and a stream with a new checkpoint adds
-to the table like any other. The merge keeps the latest record per sale by
-(published_at, line_no) and keeps deletions as tombstones: a month delivered
-twice, or late, or as several files in any order never undoes a newer change.
+Each micro-batch of feed records is appended to the sales table, whose readers
+take the latest record of each sale by (published_at, line_no). A batch that is
+replayed after a crash, or a month delivered twice, has no further effect, and
+one that comes late never undoes a newer change.
 """
 
 from __future__ import annotations
@@ -22,7 +20,7 @@ def start_update_stream(spark: SparkSession, feed_dir: str, feed_schema, table_r
                         processing_time: str = "1 minute") -> StreamingQuery:
     """Start merging feed files from ``feed_dir`` into the table at ``table_root``.
 
-    ``current`` seeds the table when the table has no committed version yet.
+    ``current`` seeds the table when there is none yet.
     """
     if current is not None:
         start_sales_table(spark, table_root, current)
@@ -32,10 +30,7 @@ def start_update_stream(spark: SparkSession, feed_dir: str, feed_schema, table_r
     feed = reader.parquet(feed_dir)
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if not stream:
-            raise RuntimeError("the streaming query does not tell its id, so replays could not be recognised")
-        merge_into_table(spark, table_root, batch, name=f"{stream}/{epoch_id}")
+        merge_into_table(spark, table_root, batch)
 
     w = feed.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)

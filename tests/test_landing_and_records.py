@@ -192,18 +192,6 @@ def test_older_month_never_overrides_newer(spark, scratch_dir):
     assert cols[0] == "transaction_id"
 
 
-def test_uncommitted_version_is_ignored(spark, scratch_dir):
-    from pricewise.sources import versioned as V
-
-    root = os.path.join(scratch_dir, "t")
-    first = V.write_version(spark.createDataFrame([(1,), (2,)], "x int"), root, "x")
-    # An attempt that died before its job commit: data files but no _SUCCESS marker.
-    dead = V.write_version(spark.createDataFrame([(3,)], "x int"), root, "x")
-    os.remove(os.path.join(dead, "_SUCCESS"))
-    assert sorted(r.x for r in V.read_current(spark, root, "x int").collect()) == [1, 2]
-    assert V.current_version(spark, root)[1] == os.path.basename(first)
-
-
 def _one_sale(spark, price, line_no, month=1, sale="{1}"):
     """A made-up feed record that changes a sale."""
     row = (sale, price, "2024-01-01 00:00", "AB1 2CD", "D", "N", "F", "1", None, "A ROAD", None, "TOWN", "DISTRICT", "COUNTY",
@@ -216,20 +204,26 @@ def _prices(spark, root):
     return {r.transaction_id: r.price for r in changes.read_sales_table(spark, root).collect()}
 
 
-def test_later_line_of_a_month_wins_in_any_order_and_other_buckets_stay(spark, scratch_dir):
-    from pricewise.sources import versioned as V
-
+def test_later_line_of_a_month_wins_in_any_order(spark, scratch_dir):
     root = os.path.join(scratch_dir, "sales")
-    base = _one_sale(spark, 100, 1)
-    for i in range(2, 40):
-        base = base.union(_one_sale(spark, 100 + i, 1, sale=f"{{{i}}}"))
-    changes.start_sales_table(spark, root, base)
-    before = V.bucket_paths(spark, root)
+    changes.start_sales_table(spark, root, _one_sale(spark, 100, 1).union(_one_sale(spark, 102, 1, sale="{2}")))
     changes.merge_into_table(spark, root, _one_sale(spark, 999, 9))
     changes.merge_into_table(spark, root, _one_sale(spark, 555, 5))
-    after = V.bucket_paths(spark, root)
-    assert _prices(spark, root)["{1}"] == 999 and len(_prices(spark, root)) == 39
-    assert sum(before[b] != after[b] for b in before) == 1
+    assert _prices(spark, root) == {"{1}": 999, "{2}": 102}
+
+
+def test_records_that_come_again_count_once(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "sales")
+    changes.start_sales_table(spark, root, _one_sale(spark, 100, 1))
+    first, second = _one_sale(spark, 200, 1, 2, "{2}"), _one_sale(spark, 300, 2, 2, "{3}")
+    # As after a crash: part of a month has arrived, then the whole month does, twice, with a record repeated.
+    changes.merge_into_table(spark, root, first)
+    for _ in range(2):
+        changes.merge_into_table(spark, root, first.union(second).union(second))
+    assert _prices(spark, root) == {"{1}": 100, "{2}": 200, "{3}": 300}
+    history = changes.read_history(spark, root)
+    assert [(r.version, r.inserted, r.replaced) for r in R.version_counts(history).orderBy("version").collect()] == [(0, 1, 0), (1, 2, 0)]
+    assert {r.transaction_id: r.price for r in R.sales_at(history).collect()} == {"{1}": 100}
 
 
 def test_streams_with_new_checkpoints_and_batch_merges_add_up(spark, scratch_dir):

@@ -117,3 +117,37 @@ def test_score_models_gives_each_models_own_predictions(spark, sf0001):
     for name, model in modelling.all_models(spark, sf0001).items():
         own = {(r.transaction_id, r.label, r.prediction) for r in model.transform(rows).collect()}
         assert {(r.transaction_id, r.label, r.prediction) for r in scored.filter(F.col("model") == name).collect()} == own
+
+
+def test_alerts_come_once_and_need_earlier_peers(spark, scratch_dir):
+    from pricewise import presets
+    from pricewise.streaming.alerts import read_alerts, start_alert_stream
+
+    # Made-up sales of one district: (id, price, day, status), by month of publication.
+    def sales(rows, month=None, first_line=0):
+        made = [(i, price, day, "AB1 2CD", kind, "N", "F", "1", None, "A ROAD", None, "TOWN", "KELD", "COUNTY", "A", status)
+                for i, price, day, kind, status in rows]
+        table = spark.createDataFrame(made, presets.RAW_SCHEMA)
+        if month is None:
+            return table
+        lines = spark.createDataFrame([(r[0], first_line + n) for n, r in enumerate(rows)], "transaction_id string, line_no bigint")
+        return table.join(lines, "transaction_id").withColumn("published_at", F.to_timestamp(F.lit(f"2024-{month:02d}-28"))).coalesce(1)
+
+    current = sales([(f"old{i}", 100 + i, f"2023-06-{10 + i}", "D", "A") for i in range(4)]
+                    + [("year ago", 104, "2023-03-02", "D", "A"), ("too old", 9000, "2023-03-01", "D", "A")])
+    march = sales([("dear", 400, "2024-03-01", "D", "A"), ("fair", 300, "2024-03-01", "D", "A"), ("change", 900, "2024-03-01", "D", "C"),
+                   ("few peers", 900, "2024-03-02", "D", "A"), ("no type", 900, "2024-03-01", None, "A")], 3)
+    april = sales([("cheap", 30, "2024-03-02", "D", "A"), ("same day", 101, "2024-03-01", "D", "A")], 4, 10)
+    feed, alerts = f"{scratch_dir}/feed", f"{scratch_dir}/alerts"
+
+    def arrive(month, checkpoint="progress"):
+        month.write.mode("append").parquet(feed)
+        start_alert_stream(spark, feed, march.schema, f"{scratch_dir}/sales", alerts, f"{scratch_dir}/{checkpoint}", current=current,
+                           available_now=True).awaitTermination()
+        return sorted((r.transaction_id, r.peers, r.typical_price) for r in read_alerts(spark, alerts).collect())
+
+    assert arrive(march) == [("dear", 5, 102.0)]
+    both = [("cheap", 6, 102.5), ("dear", 5, 102.0)]
+    assert arrive(april) == both
+    assert arrive(april) == both  # delivered twice
+    assert arrive(march, "lost progress") == both  # all months again
