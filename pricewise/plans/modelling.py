@@ -22,7 +22,9 @@ from pricewise.operators import encoding as ENC
 from pricewise.operators import groups as G
 from pricewise.operators import evaluation as EV
 from pricewise.operators import training as TR
-from pricewise.operators.clean import clean_columns, date_columns
+from pricewise.operators.clean import clean_columns, clean_transfers, date_columns, filter_valid_prices
+from pricewise.operators.reasons import explain, forest_nodes
+from pricewise.operators.records import dedupe_transfers
 from pricewise.plans.common import clean, load
 from pricewise.session import built_once, folder_state, run_folder, session_folder
 from pricewise.sources.models import load_model, save_model
@@ -351,11 +353,14 @@ def fit_price_model(spark: SparkSession, sales: DataFrame) -> str:
     return folder
 
 
-def score_sales(spark: SparkSession, model_folder: str, sales: DataFrame) -> DataFrame:
-    """Add ``prediction`` to clean, dated sales, from what :func:`save_price_model` saved and nothing else."""
+def score_sales(spark: SparkSession, model_folder: str, sales: DataFrame, keep=None) -> DataFrame:
+    """``prediction`` for clean, dated sales, from what :func:`save_price_model` saved and nothing else.
+
+    It comes beside all columns of ``sales``, or beside the columns ``keep``, which may include ``features``.
+    """
     encoded = ENC.encode_new_sales(sales, spark.read.parquet(f"{model_folder}/statistics"),
                                    PipelineModel.load(f"{model_folder}/encoding"))
-    return load_model(f"{model_folder}/forest", "forest").transform(encoded).select(*sales.columns, "prediction")
+    return load_model(f"{model_folder}/forest", "forest").transform(encoded).select(*(keep or sales.columns), "prediction")
 
 
 def new_sales(feed: DataFrame) -> DataFrame:
@@ -373,6 +378,18 @@ def score_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What made the price estimate of each test-year sale high or low, by input column of the saved model."""
+    folder = save_price_model(spark, data_dir)
+    sales = filter_valid_prices(clean_transfers(dedupe_transfers(load(spark, data_dir, "transfers"))))
+    scored = score_sales(spark, folder, sales.filter(F.col("year") == presets.TEST_YEAR), keep=("transaction_id", "features"))
+    inputs = [r.source_column for r in feature_slots(spark, data_dir, "safe").orderBy("slot").collect()]
+    # A sale takes far longer to explain than to read, so the rows are spread over all shuffle partitions, however small.
+    spread_out = scored.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "transaction_id")
+    reasons = explain(spread_out, forest_nodes(spark, f"{folder}/forest"), inputs)
+    return reasons.select("transaction_id", "input", "contribution", "base", "prediction")
+
+
 def features_extract(spark: SparkSession, data_dir: str, n: int = 1_000) -> DataFrame:
     """First rows of the full feature table by id, label and features, written as one CSV."""
     t = build_features_full(spark, data_dir).select("transaction_id", "label", "features")
