@@ -1,6 +1,8 @@
 """Toxicity by a chain of linear classifiers.
 
-Categories are predicted one after another. Each model sees which words and stems
+Categories are predicted one after another. The labels only tell toxic texts from others,
+so the earlier categories are kinds of toxic text that are told apart by the words they
+share, in whatever language; the last category is the label itself. Each model sees which words and stems
 a text has and the probabilities of all earlier categories. In training those come
 from models that did not see the text, so later models learn how far to trust them.
 """
@@ -20,11 +22,8 @@ from pyspark.sql import functions as F
 from pricewise.llm.samples import labelled_sample
 
 WORDS = re.compile(r"[^\W\d_]+")
-#: Kinds of abuse in order of the chain; a toxic text belongs to each kind of which it has a word.
-KINDS = {
-    "insult": frozenset({"idiot", "moron", "clown", "loser", "scum"}),
-    "contempt": frozenset({"trash", "worthless", "pathetic", "disgusting", "stupid"}),
-}
+#: The earlier categories of the chain, and the least surprise of a word that marks toxic texts.
+KINDS, MARKS = ("kind_1", "kind_2"), 3.0
 FOLDS = 5
 #: Letters of a word's stem, which carries what is learned over to endings not seen in the sample.
 STEM = 4
@@ -81,16 +80,39 @@ class Chain:
         return x[:, len(self.vocabulary) :]
 
 
-def fit_chain(texts: list[set[str]], labels: dict[str, np.ndarray], vocabulary: int = 300) -> Chain:
-    """Fit the categories of ``labels`` in their order, on the words that differ most between the last one's classes."""
-    last = list(labels.values())[-1]
-    seen, toxic = Counter(), Counter()
-    for words, y in zip(texts, last):
+def surprises(texts: list[set[str]], toxic: np.ndarray) -> dict[str, float]:
+    """How many deviations more often than by chance each word of five or more texts is in toxic ones."""
+    seen, bad = Counter(), Counter()
+    for words, y in zip(texts, toxic):
         seen.update(words)
         if y:
-            toxic.update(words)
-    share = last.mean() if len(last) else 0
-    surprise = {w: (toxic[w] - n * share) / np.sqrt(n * share * (1 - share) + 1) for w, n in seen.items() if n >= 5}
+            bad.update(words)
+    share = toxic.mean() if len(toxic) else 0
+    return {w: (bad[w] - n * share) / np.sqrt(n * share * (1 - share) + 1) for w, n in seen.items() if n >= 5}
+
+
+def kinds_of(texts: list[set[str]], toxic: np.ndarray) -> dict[str, np.ndarray]:
+    """For each of ``KINDS`` which texts belong to it: toxic ones with a word that marks it; some belong to several.
+
+    Marking words are dealt in order of frequency to the kind whose texts they are in most beyond chance, so words
+    that go together mark one kind, and those of a new language or topic go to the smaller one.
+    """
+    holders: dict[str, set[int]] = {w: set() for w, surprise in surprises(texts, toxic).items() if surprise >= MARKS}
+    bad = np.flatnonzero(toxic)
+    for i in bad:
+        for word in holders.keys() & texts[i]:
+            holders[word].add(int(i))
+    kinds: list[set[int]] = [set() for _ in KINDS]
+    for word in sorted(holders, key=lambda w: (-len(holders[w]), w)):
+        has = holders[word]
+        beyond_chance = [len(has & kind) - len(has) * len(kind) / len(bad) for kind in kinds]
+        kinds[int(np.argmax(beyond_chance))] |= has
+    return {name: np.isin(np.arange(len(texts)), list(kind)).astype(float) for name, kind in zip(KINDS, kinds)}
+
+
+def fit_chain(texts: list[set[str]], labels: dict[str, np.ndarray], vocabulary: int = 300) -> Chain:
+    """Fit the categories of ``labels`` in their order, on the words that differ most between the last one's classes."""
+    surprise = surprises(texts, list(labels.values())[-1])
     chosen = sorted(surprise, key=lambda w: (-abs(surprise[w]), w))[:vocabulary]
     chain = Chain({w: i for i, w in enumerate(chosen)})
     x = chain.features(texts)
@@ -131,8 +153,7 @@ def find_toxic(docs: DataFrame, labels: DataFrame, sample: int = 6000, threshold
 
     rows = sorted(known.select("doc_id", "toxic", distinct_words("text").alias("words")).toLocalIterator())
     texts, toxic = [set(r.words) for r in rows], np.array([r.toxic for r in rows], dtype=float)
-    labels_of = {kind: toxic * [bool(words & named) for words in texts] for kind, named in KINDS.items()}
-    chain = fit_chain(texts, labels_of | {"toxic": toxic})
+    chain = fit_chain(texts, kinds_of(texts, toxic) | {"toxic": toxic})
     judged = docs.select("doc_id", toxic_chances(F.col("text"), chain).alias("p"))
     return judged.select("doc_id", (F.col("p.toxic") >= threshold).alias("toxic"), F.col("p.toxic").alias("score"),
                          *(F.col(f"p.{kind}").alias(kind) for kind in KINDS))

@@ -3,7 +3,8 @@
 Queries and data are grouped by their nearest pivot. From each group's size
 and radius follow bounds on every product between two groups: how many data
 vectors surely reach a score, and which groups cannot reach it. Queries are
-sent only to groups that can hold one of their best, and solved there in blocks.
+sent only to groups that can hold one of their best, and solved there in blocks
+of bounded size on both sides.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Pivots, and data vectors that one task compares at a time.
-PIVOTS, BLOCK = 32, 4096
+#: Pivots, and about how many data vectors and queries one call compares.
+PIVOTS, BLOCK, QUERIES = 32, 4096, 16384
 
 
 def whole_vectors(vectors: DataFrame, vector: str = "embedding", scale: int = 256) -> DataFrame:
@@ -79,25 +80,33 @@ def best_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame
 
     ``vectors`` has vec_id and ``v`` (see :func:`whole_vectors`). Equal scores
     go to the smaller vec_id. Rows with a query's own id are not its
-    candidates; repeated rows of a query count once, those of a candidate too.
+    candidates. Of rows that share an id only the one with the smallest vector counts.
     """
     spark = vectors.sparkSession
-    vectors = vectors.dropDuplicates(["vec_id"])
+    vectors = vectors.groupBy("vec_id").agg(F.min("v").alias("v"))
     width = vectors.agg(F.max(F.size("v"))).first()[0] or 1
     chosen = vectors.orderBy(F.xxhash64("vec_id")).limit(PIVOTS).collect()
     pivots = np.unique(_matrix(pd.Series([r.v for r in chosen], dtype="object"), width), axis=0) if chosen else np.zeros((1, width))
     placed = _cells(vectors, pivots)
     stats = placed.groupBy("cell").agg(
-        F.count("*").alias("n"), F.max("away").alias("r"), F.max(F.when(is_query, F.col("away"))).alias("reach")).collect()
+        F.count("*").alias("n"), F.max("away").alias("r"), F.max(F.when(is_query, F.col("away"))).alias("reach"),
+        F.count_if(is_query).alias("queries")).collect()
     pairs = needed_cells(pivots, {r.cell: r.reach for r in stats if r.reach is not None},
                          {r.cell: (r.n, r.r) for r in stats}, k)
-    blocks = {r.cell: -(-r.n // BLOCK) for r in stats}
-    plan = spark.createDataFrame([(i, c, b) for i, c in pairs for b in range(blocks[c])], "home int, cell int, block int")
-    split = spark.createDataFrame(list(blocks.items()), "cell int, blocks int")
-    data = placed.join(F.broadcast(split), "cell").select(
-        "cell", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int").alias("block"), "vec_id", "v")
-    queries = placed.filter(is_query).select(F.col("cell").alias("home"), F.col("vec_id").alias("query_id"), F.col("v").alias("query")).join(
-        F.broadcast(plan), "home").drop("home")
+    # A row for each cell and each needed pair of cells: their number depends on the pivots alone.
+    asking = {r.cell: r.queries for r in stats}
+    load = {r.cell: sum(asking[home] for home, cell in pairs if cell == r.cell) for r in stats}
+    split = F.broadcast(spark.createDataFrame(
+        [(r.cell, -(-r.n // BLOCK), -(-load[r.cell] // QUERIES)) for r in stats if load[r.cell]], "cell int, blocks int, parts int"))
+    plan = F.broadcast(spark.createDataFrame(pairs, "home int, cell int"))
+    block_of = lambda ident, blocks: F.pmod(F.xxhash64(ident), F.col(blocks)).cast("int")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    # In each cell every part of the queries that need it meets every block of its data.
+    data = placed.join(split, "cell").select("cell", every("parts").alias("part"), block_of("vec_id", "blocks").alias("block"), "vec_id", "v")
+    asked = placed.filter(is_query).select(F.col("cell").alias("home"), F.col("vec_id").alias("query_id"), F.col("v").alias("query"))
+    queries = asked.join(plan, "home").join(split, "cell").select(
+        "cell", block_of("query_id", "parts").alias("part"), every("blocks").alias("block"), "query_id", "query")
 
     def solve(query: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -115,7 +124,8 @@ def best_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame
                 out.append(pd.DataFrame({"query_id": own, "vec_id": candidates[best], "score": scores[best]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
-    local = queries.groupBy("cell", "block").cogroup(data.groupBy("cell", "block")).applyInPandas(
+    group = ("cell", "part", "block")
+    local = queries.groupBy(*group).cogroup(data.groupBy(*group)).applyInPandas(
         solve, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = local.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

@@ -21,9 +21,10 @@ def best_by_all_pairs(rows, k):
     return out
 
 
-@pytest.mark.parametrize("block", [4096, 40])
-def test_search_equals_all_pairs(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, queries", [(4096, 16384), (40, 2)])
+def test_search_equals_all_pairs(spark, monkeypatch, block, queries):
     monkeypatch.setattr(vector_search, "BLOCK", block)
+    monkeypatch.setattr(vector_search, "QUERIES", queries)
     rng = np.random.default_rng(1)
     centres = rng.normal(0, 1, (6, 8)) * 3
     rows = [(i, (centres[i % 6] + rng.normal(0, 0.05, 8)).tolist()) for i in range(400)]
@@ -73,7 +74,7 @@ def test_languages_are_not_learned_from_openings(spark, sf001):
 
 def test_texts_with_abusive_words_are_toxic(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
-    words = "|".join(sorted(w for kind in toxicity.KINDS.values() for w in kind))
+    words = "idiot|moron|clown|loser|scum|trash|worthless|pathetic|disgusting|stupid"
     found = toxicity.find_toxic(docs, labels).cache()
     abusive = docs.filter(F.col("text").rlike(rf"(?i)\b({words})\b")).select("doc_id")
     assert found.join(abusive, "doc_id").agg(F.avg(F.col("toxic").cast("int"))).first()[0] > 0.9
@@ -81,6 +82,19 @@ def test_texts_with_abusive_words_are_toxic(spark, sf001):
     assert found.join(clean, "doc_id").agg(F.avg(F.col("toxic").cast("int"))).first()[0] < 0.02
 
 
+def test_toxic_texts_of_every_language_have_a_kind():
+    # Made up: two groups of marking words that never meet, words that all texts have, and toxic texts without a mark.
+    groups = [["aa", "ab", "ac"], ["ba", "bb", "bc"]]
+    texts = [{"all", f"w{i % 9}", *(groups[i % 2][:2] if i % 3 else groups[i % 2][1:])} for i in range(60)]
+    texts += [{"all", f"w{i % 9}"} for i in range(300)]
+    toxic = np.array([1.0] * 60 + [0.0] * 290 + [1.0] * 10)
+    first, second = toxicity.kinds_of(texts, toxic).values()
+    assert {tuple(first[i:60:2]) for i in (0, 1)} == {(1.0,) * 30, (0.0,) * 30}
+    assert (first[:60] + second[:60] == 1).all() and not first[60:].any() and not second[60:].any()
+    assert not any(k.any() for k in toxicity.kinds_of(texts, np.zeros(360)).values())
+    assert [len(k) for k in toxicity.kinds_of([], np.array([])).values()] == [0, 0]
+
+
 def test_odd_and_empty_tables(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet").withColumn("score", F.lit("x"))
     labels = spark.read.parquet(f"{odd}/labels.parquet")
