@@ -63,7 +63,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the passages that an earlier document or place has, and the sentences cut."""
-    cut = repeated_passages.remove_repeats(table(spark, data_dir, "documents"))
+    cut = repeated_passages.remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", F.col("_spans").isNotNull().alias("repeats_removed"), F.col("_spans").alias("removed_spans"),
                       "text")
 

@@ -93,29 +93,38 @@ def without(text: Column, spans: Column) -> Column:
 
 
 def repeated_spans(docs: DataFrame, sentences: int = SENTENCES, words: int = WORDS) -> DataFrame:
-    """doc_id and the array ``spans`` (first, last) of its runs that occur earlier in the corpus."""
-    checkpoint_root(docs.sparkSession)
-    found = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", runs(F.col("text"), sentences, words).alias("r"))
-    spans = (found.select("doc_id", F.explode(F.arrays_zip("r.keys", "r.first", "r.last")).alias("s"))
-             .select(F.col("s.keys").alias("key"), "doc_id", F.col("s.first").alias("first"), F.col("s.last").alias("last"))
-             .checkpoint())
-    repeated = (spans.groupBy("key").agg(F.min(F.struct("doc_id", "first")).alias("_kept"), F.count("*").alias("n"))
-                .filter("n > 1").checkpoint())
-    later = join_groups(spans, repeated, "key", spans.count()).filter(F.struct("doc_id", "first") != F.col("_kept"))
-    return later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-
+    """The array ``spans`` (first, last) of runs that occur earlier in the corpus, by ``doc`` and ``version``.
 
-def remove_repeats(docs: DataFrame, sentences: int = SENTENCES, words: int = WORDS) -> DataFrame:
+    ``docs`` has these two columns, which together stand for one text, and ``text``.
+    """
+    checkpoint_root(docs.sparkSession)
+    found = docs.filter(F.col("doc").isNotNull()).select("doc", "version", runs(F.col("text"), sentences, words).alias("r"))
+    # A run's first and last byte share one number, as there are very many runs.
+    place = F.shiftleft(F.col("s.first").cast("bigint"), 32) + F.col("s.last")
+    spans = (found.select("doc", "version", F.explode(F.arrays_zip("r.keys", "r.first", "r.last")).alias("s"))
+             .select(F.col("s.keys").alias("key"), "doc", "version", place.alias("place")).checkpoint())
+    at = F.struct("doc", "version", "place")
+    repeated = spans.groupBy("key").agg(F.min(at).alias("_kept"), F.count("*").alias("n")).filter("n > 1").checkpoint()
+    later = join_groups(spans, repeated, "key", spans.count()).filter(at != F.col("_kept"))
+    ends = lambda p: F.struct(F.shiftright(p, 32).cast("int").alias("first"), (p % 2**32).cast("int").alias("last"))
+    return later.groupBy("doc", "version").agg(F.transform(F.collect_set("place"), ends).alias("spans"))
+
+
+def remove_repeats(docs: DataFrame, sentences: int = SENTENCES, words: int = WORDS, key: str = "doc_id") -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; other columns and all rows stay.
 
-    The array ``_spans`` tells what was cut, null where nothing was. Null
-    texts stay null. Rows that share an id count as one document: what one of
-    them repeats from an earlier document is cut from all. Rows without an id
-    are left as they are.
+    The array ``_spans``, which replaces a column of that name, tells what was cut, null where nothing was.
+    The first document by ``key`` keeps a passage. Different texts under one key are documents of their own;
+    rows equal in key and text are one, and cut alike. Null texts stay null. Rows without a key are left as they are.
     """
-    spans = repeated_spans(docs, sentences, words).select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
-    joined = docs.join(spans, F.col("doc_id") == F.col("_id"), "left").drop("_id")
-    return joined.withColumn("text", without(F.col("text"), F.col("_spans")))
+    version = F.xxhash64("text").alias("version")
+    spans = repeated_spans(docs.select(F.col(key).alias("doc"), version, "text"), sentences, words)
+    # The other columns travel inside one, so that no name can clash.
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")
+    joined = docs.select(F.col(key).alias("doc"), version, "text", row).join(spans, ["doc", "version"], "left")
+    cleaned = without(F.col("text"), F.col("spans")).alias("text")
+    return joined.select(*(cleaned if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "_spans"),
+                         F.col("spans").alias("_spans"))
 
 
 def cut_repeats(docs: DataFrame, sentences: int = SENTENCES, words: int = WORDS) -> DataFrame:
@@ -126,11 +135,12 @@ def cut_repeats(docs: DataFrame, sentences: int = SENTENCES, words: int = WORDS)
     Every row counts as a document of its own, whether its id is repeated,
     null or neither; the first in the table keeps a passage.
     """
-    rows = keyed(docs).withColumnsRenamed({"doc_id": "_doc_id", ROW_KEY: "doc_id"})
-    cut = remove_repeats(rows, sentences, words).withColumnsRenamed({"doc_id": ROW_KEY, "_doc_id": "doc_id"})
-    emptied = F.col("_spans").isNotNull() & ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    left = cut.filter(~emptied)
-    if "n_chars" in docs.columns:
-        counted = F.when(F.col("_spans").isNotNull(), F.char_length("text").cast(docs.schema["n_chars"].dataType))
-        left = left.withColumn("n_chars", counted.otherwise(F.col("n_chars")))
-    return left.select(*docs.columns)
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")
+    cut = remove_repeats(keyed(docs).select(ROW_KEY, "text", row), sentences, words, ROW_KEY)
+    was_cut = F.col("_spans").isNotNull()
+    left = cut.filter(~was_cut | F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
+    columns = {c: F.col("text") if c == "text" else F.col("row")[c] for c in docs.columns}
+    if "n_chars" in columns:
+        counted = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(was_cut, counted).otherwise(columns["n_chars"])
+    return left.select(*(value.alias(c) for c, value in columns.items()))

@@ -203,6 +203,24 @@ def test_one_row_stays_of_rows_with_the_same_id_and_text(spark):
     assert sorted((r.doc_id, r.text) for r in repeated_passages.cut_repeats(docs).collect()) == rows
 
 
+def test_texts_under_one_id_and_clashing_names(spark):
+    rng = random.Random(14)
+    passage, own, other = (sentences(rng, n) for n in (6, 5, 9))
+    rows = [(1, passage), (2, own + "\n" + passage), (2, other), (2, other)]
+    names = ["_spans", "_id", "_doc_id", "spans", "doc", "version", "row", "key", "n", "place", "a.b"]
+    docs = table(spark, rows).select("*", *(F.lit(i).alias(c) for i, c in enumerate(names)))
+    cut = repeated_passages.remove_repeats(docs)
+    assert sorted(cut.columns) == sorted(docs.columns)
+    # The text that repeats nothing is left whole beside one under the same id that does.
+    expected = sorted([(1, passage), (2, own), (2, other), (2, other)])
+    assert sorted((r.doc_id, r.text.strip()) for r in cut.collect()) == expected
+    left = repeated_passages.cut_repeats(docs)
+    assert left.columns == docs.columns
+    # Row by row, the second of two equal ones goes.
+    assert sorted((r.doc_id, r.text.strip()) for r in left.collect()) == sorted({*expected})
+    assert {tuple(r)[-len(names):] for r in left.collect()} == {tuple(range(len(names)))}
+
+
 @pytest.mark.parametrize("ids", ["null", "repeated"])
 def test_mix_meets_its_targets_whatever_the_ids(spark, ids):
     rng = random.Random(12)
