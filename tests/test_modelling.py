@@ -11,15 +11,17 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from pricewise import presets
 from pricewise.operators import encoding as ENC
 from pricewise.operators import training as TR
+from pricewise.operators.reasons import forest_nodes
 from pricewise.plans import modelling as M
 from pricewise.plans import transfers as TRF
 from pricewise.plans.common import clean
-from pricewise.session import built_once
+from pricewise.session import built_once, run_folder
 from pricewise.sources.models import load_model, save_model
 
 
@@ -184,6 +186,33 @@ def test_tuning_report_flags_least_rmse(spark, sf001):
     assert best.avg_rmse == min(r.avg_rmse for r in rep)
 
 
+def test_forests_inside_a_larger_one_err_as_forests_of_their_own(spark, sf001):
+    """A tree cut off at a depth, and a forest's first trees, give what a fit with these settings gives."""
+    rows = M.tuning_sample(M.feature_table(spark, sf001)).select("features", F.col("label").cast("double").alias("label")).cache()
+    # Without sampling of rows and slots a fit with fewer trees or less depth has the very same trees.
+    rf = RandomForestRegressor(seed=42, numTrees=3, maxDepth=5, minInstancesPerNode=20, bootstrap=False, featureSubsetStrategy="all")
+    folder = run_folder(spark, "nested")
+    model = rf.fit(rows)
+    save_model(model, folder)
+    got = TR.nested_errors(model, forest_nodes(spark, folder), rows, [1, 3], [2, 5])
+    for i, trees in enumerate((1, 3)):
+        for j, depth in enumerate((2, 5)):
+            alone = rf.fit(rows, {rf.numTrees: trees, rf.maxDepth: depth})
+            assert math.isclose(got[i][j], TR.rmse(alone, rows), rel_tol=1e-9)
+
+
+def test_a_search_fits_one_forest_for_each_fold_and_leaf_size(spark, sf001, monkeypatch):
+    fits = []
+    fit = RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, rows, params=None: fits.append(params) or fit(self, rows, params))
+    grid = dict(numTrees=(2, 3), maxDepth=(2, 3, 4), minInstancesPerNode=(20, 40))
+    found = TR.tune_forest(M.tuning_sample(M.feature_table(spark, sf001)), grid)
+    assert len(found.report) == 12 and len(fits) == 3 * 2 + 1
+    t, d, l, _, _ = next(r for r in found.report if r[4])
+    assert found.best_model.getNumTrees == t and found.best_model.getMaxDepth() == d
+    assert found.best_model.getMinInstancesPerNode() == l
+
+
 def test_training_curve_sizes_rise(spark, sf001):
     feats = M.feature_table(spark, sf001)
     rows = TR.training_size_curve(M.training_rows(feats), M.validation_rows(feats), fractions=(0.2, 0.5, 1.0),
