@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -266,3 +267,14 @@ def test_pipeline_encodes_what_its_stages_keep(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     assert rows and {r.doc_id for r in rows} <= {r.doc_id for r in docs.collect()}
     assert all(len(r.token_ids) == 4 * r.n_tokens and r.n_tokens for r in rows)
+
+
+def test_band_keys_change_only_where_a_register_does(spark):
+    from pricewise.llm.near_duplicates import REGISTERS, band_keys
+
+    sketch = np.arange(REGISTERS, dtype="<u2")
+    other = sketch.copy()
+    other[5] += 1
+    rows = spark.createDataFrame([(0, bytearray(sketch.tobytes())), (1, bytearray(other.tobytes()))], "id int, sketch binary")
+    a, b = (r.k for r in rows.select("id", band_keys("sketch", 4).alias("k")).orderBy("id").collect())
+    assert len(a) == REGISTERS // 4 and [i for i, (x, y) in enumerate(zip(a, b)) if x != y] == [1]
