@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,22 +20,37 @@ def unusual_sales(new: DataFrame, known: DataFrame, at_least: int = 5, factor: f
     ``at_least`` peers is never unusual, nor one without a type or district.
     Both tables hold clean, dated sales with valid prices.
 
-    Medians are found once for each type, district and day that has new sales,
-    from counts per day and price, so sales are never paired with each other
-    and a district with many of them stays small. Days are matched by spans of
-    365, of which a day's peers lie in two.
+    Medians are found once for each type, district and day that has new sales.
+    A task holds the prices of one type and district over two spans of 365
+    days, in order of sale, so a day's peers are a slice of them and sales are never paired with each other.
     """
     place, day = ["property_type", "district"], F.unix_date("date_of_transfer")
-    counts = (known.groupBy(*place, day.alias("sold"), "price", F.col("published_at").alias("known_at")).count()
-              .withColumn("span", F.floor(F.col("sold") / DAYS)))
     asked = [*place, "date_of_transfer", "published_at"]
+    month = F.unix_micros("published_at")
+    days = new.select(*asked, day.alias("day"), month.alias("month")).distinct().withColumn("span", F.floor(F.col("day") / DAYS))
     span = F.floor(day / DAYS)
-    days = new.select(*asked, day.alias("day")).distinct().withColumn("span", F.explode(F.array(span - 1, span)))
-    earlier = (F.col("sold").between(F.col("day") - DAYS, F.col("day") - 1)
-               & (F.col("known_at").isNull() | (F.col("known_at") < F.col("published_at"))))
-    typical = (days.join(counts, [*place, "span"]).filter(earlier).groupBy(*asked)
-               .agg(F.sum("count").alias("peers"), F.percentile("price", F.lit(0.5), F.col("count")).alias("typical_price"))
-               .filter(F.col("peers") >= F.lit(at_least)))
+    sold = (known.select(*place, day.alias("sold"), F.col("price").cast("double").alias("price"), month.alias("month"),
+                         F.explode(F.array(span, span + 1)).alias("span"))
+            .join(days.select(*place, "span").distinct(), [*place, "span"], "left_semi")
+            .withColumnsRenamed({"property_type": "sold_type", "district": "sold_district", "span": "sold_span"}))
+
+    def medians(asked_days: pd.DataFrame, peers: pd.DataFrame) -> pd.DataFrame:
+        order = np.argsort(peers["sold"].to_numpy())
+        # Sales without a month were known before any.
+        when, prices, known_at = (peers[c].to_numpy(dtype=float, na_value=-np.inf)[order] for c in ("sold", "price", "month"))
+        days, months = asked_days["day"].to_numpy(), asked_days["month"].to_numpy()
+        count, middle = np.zeros(len(days), dtype=np.int64), np.full(len(days), np.nan)
+        for month in np.unique(months[~np.isnan(months.astype(float))]):
+            earlier = known_at < month
+            sold_on, paid = when[earlier], prices[earlier]
+            for row in np.flatnonzero(months == month):
+                i, j = np.searchsorted(sold_on, (days[row] - DAYS, days[row]))
+                if j - i >= max(at_least, 1):
+                    count[row], middle[row] = j - i, np.median(paid[i:j])
+        return asked_days[asked].assign(peers=count, typical_price=middle)[count > 0]
+
+    schema = "property_type string, district string, date_of_transfer date, published_at timestamp, peers bigint, typical_price double"
+    typical = days.groupBy(*place, "span").cogroup(sold.groupBy("sold_type", "sold_district", "sold_span")).applyInPandas(medians, schema)
     off = (F.col("price") > F.col("typical_price") * factor) | (F.col("price") < F.col("typical_price") / factor)
     return new.join(typical, asked).filter(off).select(
         F.col("line_no").cast("bigint").alias("line_no"), "transaction_id", "published_at", "price", "peers", "typical_price")

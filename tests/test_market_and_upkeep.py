@@ -151,3 +151,31 @@ def test_alerts_come_once_and_need_earlier_peers(spark, scratch_dir):
     assert arrive(april) == both
     assert arrive(april) == both  # delivered twice
     assert arrive(march, "lost progress") == both  # all months again
+
+
+def test_alerts_equal_comparing_every_pair_without_joining_them(spark):
+    from pricewise.operators.alerts import unusual_sales
+
+    # Made-up sales of two districts; every third one of the known sales has no month of publication.
+    made = spark.range(1200).select(
+        F.col("id").alias("line_no"), F.col("id").cast("string").alias("transaction_id"), F.lit("D").alias("property_type"),
+        F.when(F.col("id") % 7 > 0, "KELD").otherwise("MARSH").alias("district"),
+        F.date_add(F.lit("2022-01-01").cast("date"), (F.col("id") * 37 % 900).cast("int")).alias("date_of_transfer"),
+        (F.col("id") * 7919 % 1000 + 1).cast("int").alias("price"),
+        F.add_months(F.lit("2024-01-01"), (F.col("id") % 5).cast("int")).cast("timestamp").alias("published_at"))
+    known = made.withColumn("published_at", F.when(F.col("line_no") % 3 > 0, F.col("published_at")))
+    new = made.filter("line_no % 4 = 0")
+    found = unusual_sales(new, known)
+    new.createOrReplaceTempView("made_new")
+    known.createOrReplaceTempView("made_known")
+    expected = spark.sql("""
+        SELECT n.line_no, count(*) AS peers, percentile(k.price, 0.5) AS typical
+        FROM made_new n JOIN made_known k ON n.property_type = k.property_type AND n.district = k.district
+         AND datediff(n.date_of_transfer, k.date_of_transfer) BETWEEN 1 AND 365
+         AND (k.published_at IS NULL OR k.published_at < n.published_at)
+        GROUP BY n.line_no, n.price HAVING count(*) >= 5 AND (n.price > 3 * typical OR n.price < typical / 3)""")
+    rows = sorted((r.line_no, r.peers, r.typical_price) for r in found.collect())
+    assert rows and rows == sorted(map(tuple, expected.collect()))
+    # Only whether a place has new sales is looked up; no join pairs them with the known ones.
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line and "span" in line]
+    assert joins and all("LeftSemi" in line for line in joins)
