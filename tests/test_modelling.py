@@ -244,3 +244,11 @@ def test_a_build_that_fails_half_way_blocks_no_later_one(spark, scratch_dir):
     folder = built_once(spark, path, build)
     assert spark.read.parquet(f"{folder}/table").count() == 3
     assert built_once(spark, path, build) == folder
+
+
+def test_training_rows_lie_by_label_in_a_number_of_partitions_that_cores_divide(spark, monkeypatch):
+    monkeypatch.setattr(TR, "PARTITION_ROWS", 10)
+    rows = spark.range(130).select(F.col("id").cast("string").alias("transaction_id"), (F.col("id") * 37 % 50).alias("label"))
+    parts = TR.settled(rows).rdd.map(lambda r: r.label).glom().collect()
+    assert len(parts) == 24
+    assert all(p == sorted(p) for p in parts) and sum(map(len, parts)) == 130
