@@ -252,3 +252,13 @@ def test_training_rows_lie_by_label_in_a_number_of_partitions_that_cores_divide(
     parts = TR.settled(rows).rdd.map(lambda r: r.label).glom().collect()
     assert len(parts) == 24
     assert all(p == sorted(p) for p in parts) and sum(map(len, parts)) == 130
+
+
+def test_training_curve_takes_the_saved_forest_for_all_rows(spark, sf001):
+    saved = M.saved_fit(spark, sf001, "Random Forest")
+    curve = {r.sample_fraction: r for r in M.training_size_curve(spark, sf001).collect()}
+    assert set(curve) == set(presets.CURVE_FRACTIONS)
+    assert (curve[1.0].sample_size, curve[1.0].training_time) == (saved.train_rows, saved.seconds)
+    assert saved.train_rows == M.training_rows(M.feature_table(spark, sf001)).count()
+    again = TR.rmse(saved.model, M.validation_rows(M.feature_table(spark, sf001)))
+    assert math.isclose(curve[1.0].validation_rmse, again, rel_tol=1e-9)
