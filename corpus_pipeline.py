@@ -13,7 +13,7 @@ from pricewise.llm import byte_pairs, mixing, near_duplicates, quality_rules, re
 from pricewise.llm.batches import limit_batches
 from pricewise.llm.row_keys import number_rows
 from pricewise.llm.words import tokenizer_file
-from pricewise.session import run_folder
+from pricewise.session import checkpoint_root, run_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,11 +42,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """doc_id, source, token identifiers and the text decoded from them of every document, repeated ones included."""
+    """doc_id, source, token identifiers and the text decoded from them of every document, repeated ones included.
+
+    Identifiers are written before they are decoded, so that no task holds two Python workers with a vocabulary each.
+    """
     limit_batches(spark)
+    checkpoint_root(spark)
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     encoded = byte_pairs.encode_documents(docs, ranks).select("doc_id", "source", "n_tokens", "token_ids")
-    return byte_pairs.decode_documents(encoded, ranks)
+    return byte_pairs.decode_documents(encoded.checkpoint(), ranks)
 
 
 STAGES = [

@@ -260,6 +260,13 @@ def test_last_stage_gives_the_texts_back(spark):
     assert sorted((r.doc_id, r.text) for r in coded.collect()) == sorted((r.doc_id, r.text) for r in docs.collect())
 
 
+def test_last_stage_needs_one_python_worker_a_task(spark, capsys):
+    import corpus_pipeline
+
+    corpus_pipeline.encode(spark, table(spark, [(1, "one text")]), "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_pipeline_encodes_what_its_stages_keep(spark, sf0001):
     import corpus_pipeline
 
