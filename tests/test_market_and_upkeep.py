@@ -6,11 +6,13 @@ import datetime as dt
 import itertools
 import math
 import random
+import threading
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pricewise.operators import training as TR
 from pricewise.operators.clean import clean_transfers
 from pricewise.operators.homes import property_histories
 from pricewise.operators.price_levels import best_runs, price_turning_points
@@ -97,6 +99,18 @@ def test_backtest_knows_nothing_of_later_prices(spark, sf001):
     assert before[2021].train_rows == before[2020].train_rows + before[2020].test_rows
 
 
+def test_backtest_runs_rounds_side_by_side(spark, sf001, monkeypatch):
+    clean = clean_transfers(spark.read.parquet(f"{sf001}/transfers.parquet")).filter("year <= 2021")
+    both = threading.Barrier(2, timeout=60)
+
+    def fitted(train):
+        both.wait()
+        return TR.train_tree(train)
+
+    monkeypatch.setattr(TR, "train_forest", fitted)
+    assert [r.test_year for r in upkeep.backtest(clean).collect()] == [2020, 2021]
+
+
 def test_a_worse_model_is_not_published(spark, sf001, scratch_dir):
     sales = clean_transfers(spark.read.parquet(f"{sf001}/transfers.parquet")).filter("year <= 2022 and price > 0 and price < 10000000")
     good = modelling.fit_price_model(spark, sales)
