@@ -213,6 +213,18 @@ def test_a_search_fits_one_forest_for_each_fold_and_leaf_size(spark, sf001, monk
     assert found.best_model.getMinInstancesPerNode() == l
 
 
+def test_fits_of_a_search_have_few_partitions_and_the_last_one_many(spark, sf001, monkeypatch):
+    parts, fit = [], RandomForestRegressor.fit
+
+    def counted(self, rows, *args):
+        parts.append(rows.rdd.getNumPartitions())
+        return fit(self, rows, *args)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", counted)
+    TR.tune_forest(M.tuning_sample(M.feature_table(spark, sf001)), dict(numTrees=(2,), maxDepth=(3,), minInstancesPerNode=(5,)))
+    assert parts == [2, 2, 2, 12]
+
+
 def test_training_curve_sizes_rise(spark, sf001):
     feats = M.feature_table(spark, sf001)
     rows = TR.training_size_curve(M.training_rows(feats), M.validation_rows(feats), fractions=(0.2, 0.5, 1.0),
